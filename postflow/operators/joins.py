@@ -1,0 +1,17 @@
+"""Join helpers shared by the jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dimension table is shipped to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
+
+    Larger inputs are returned as they are, so the planner falls back to a
+    shuffle join (with adaptive skew splitting)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
