@@ -11,7 +11,7 @@ the same sets are computed in the JVM with one ``exists`` per mood.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,9 +26,6 @@ except ImportError:
 # Largest lexicon shipped to the workers.
 MAX_TERMS = 500_000
 
-# Automata built in this worker, by lexicon key.
-_AUTOMATA: dict[int, object] = {}
-
 
 def lexicon_terms(lexicon: DataFrame, max_terms: int = MAX_TERMS) -> list[tuple[str, str]]:
     """The (term, mood) pairs of a lexicon table, after a size check."""
@@ -40,18 +37,6 @@ def lexicon_terms(lexicon: DataFrame, max_terms: int = MAX_TERMS) -> list[tuple[
     return sorted({(r["term"], r["mood"]) for r in terms.collect()})
 
 
-def _automaton(key: int, pairs: list[tuple[str, str]]):
-    auto = _AUTOMATA.get(key)
-    if auto is None:
-        auto = ahocorasick.Automaton()
-        for term, mood in pairs:
-            moods = auto.get(term, frozenset())
-            auto.add_word(term, moods | {mood})
-        auto.make_automaton()
-        _AUTOMATA[key] = auto
-    return auto
-
-
 def moods_column(spark, lexicon: DataFrame, text: Column,
                  max_terms: int = MAX_TERMS) -> Column:
     """``array<string>`` of the distinct moods of ``text``, sorted; [] for
@@ -59,23 +44,32 @@ def moods_column(spark, lexicon: DataFrame, text: Column,
     pairs = lexicon_terms(lexicon, max_terms)
     if ahocorasick is None or not pairs:
         return _moods_jvm(pairs, text)
+    by_term: dict[str, set[str]] = {}
+    for term, mood in pairs:
+        by_term.setdefault(term, set()).add(mood)
+    entries = sorted((t, tuple(sorted(m))) for t, m in by_term.items())
     n_moods = len({m for _, m in pairs})
-    shipped = spark.sparkContext.broadcast(pairs)
-    key = uuid.uuid4().int
+    shipped = spark.sparkContext.broadcast(entries)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
-    def tag(texts: pd.Series) -> pd.Series:
-        auto = _automaton(key, shipped.value)
-        out = []
-        for s in texts:
-            found: set[str] = set()
-            if isinstance(s, str) and s:
-                for _, moods in auto.iter(s):
-                    found |= moods
-                    if len(found) == n_moods:
-                        break
-            out.append(sorted(found))
-        return pd.Series(out)
+    def tag(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # One automaton per task, built from the shipped lexicon.
+        import ahocorasick as aho
+        auto = aho.Automaton()
+        for term, moods in shipped.value:
+            auto.add_word(term, moods)
+        auto.make_automaton()
+        for texts in batches:
+            out = []
+            for s in texts:
+                found: set[str] = set()
+                if isinstance(s, str) and s:
+                    for _, moods in auto.iter(s):
+                        found.update(moods)
+                        if len(found) == n_moods:
+                            break
+                out.append(sorted(found))
+            yield pd.Series(out)
 
     return tag(text)
 

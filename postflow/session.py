@@ -42,17 +42,19 @@ def build_session(master: str | None = None, app_name: str = "postflow",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for checkpoints."""
+    """The shared folder named by the session for checkpoints.
+
+    Taken from ``spark.checkpoint.dir``; when the session names none, a
+    folder inside the session's table warehouse (shared storage on a
+    cluster) is used and registered as the checkpoint folder."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative and streaming jobs "
-            "need a shared folder to cut lineage and keep state")
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            root = f"{warehouse.rstrip('/')}/_postflow_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -15,7 +15,7 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from postflow.session import build_session  # noqa: E402
+from postflow.session import build_session
 
 TABLES = ["statuses", "status_lines", "repost_curves", "curve_signals", "seg_progress",
           "mood_lexicon", "stop_words"]
