@@ -109,6 +109,51 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     return leaves.unionByName(roots).distinct()
 
 
+def small_components(edges: DataFrame, min_size: int, max_size: int,
+                     keys: tuple[str, ...] = ("hour",)) -> DataFrame:
+    """(*keys, topic, size, words) for the components of min_size..max_size
+    words of each graph (one graph per value of ``keys``), without labelling
+    the large components.
+
+    A component of at most k words has every degree below k and diameter at
+    most k - 1.  Each vertex keeps the sorted set of words it has reached
+    (at most k + 1 of them) and a ``full`` flag; k rounds of merging the
+    neighbours' sets give every vertex of a small component exactly its
+    component, while every vertex of a larger one reaches k + 1 words or a
+    vertex of degree >= k and is flagged.  Only vertices of degree below k
+    gather their neighbours' sets, so every group is bounded by k rows and a
+    hub word never concentrates work in one task."""
+    keys = list(keys)
+    cap = max_size + 1
+    sym = materialize(
+        edges.select(*keys, F.col("src").alias("v"), F.col("dst").alias("u"))
+        .unionByName(edges.select(*keys, F.col("dst").alias("v"), F.col("src").alias("u")))
+        .filter(F.col("v") != F.col("u")).distinct())
+    degree = sym.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("deg"))
+    state = materialize(degree.select(*keys, "v", F.array("v").alias("reach"),
+                                      (F.col("deg") >= max_size).alias("full")))
+    gatherers = materialize(sym.join(state.filter(~F.col("full")).select(*keys, "v"),
+                                     [*keys, "v"], "left_semi"))
+    none = F.array().cast("array<string>")
+    for _ in range(max_size):
+        seen = gatherers.join(state.select(*keys, F.col("v").alias("u"),
+                                           F.col("reach").alias("r"), F.col("full").alias("f")),
+                              [*keys, "u"])
+        merged = seen.groupBy(*keys, "v").agg(
+            F.flatten(F.collect_list("r")).alias("nr"), F.max("f").alias("nf"))
+        grown = state.join(merged, [*keys, "v"], "left").select(
+            *keys, "v",
+            F.array_sort(F.array_distinct(F.concat("reach", F.coalesce("nr", none)))).alias("reach"),
+            (F.col("full") | F.coalesce("nf", F.lit(False))).alias("full"))
+        state = materialize(grown.select(
+            *keys, "v", F.slice("reach", 1, cap).alias("reach"),
+            (F.col("full") | (F.size("reach") >= cap)).alias("full")))
+    small = state.filter(~F.col("full") & F.size("reach").between(min_size, max_size))
+    return (small.select(*keys, F.col("reach")[0].alias("topic"),
+                         F.size("reach").cast("long").alias("size"), F.col("reach").alias("words"))
+            .dropDuplicates([*keys, "topic"]))
+
+
 def sized_components(comps: DataFrame, min_size: int, max_size: int) -> DataFrame:
     """(hour, topic, size, words) for components of min_size..max_size words.
 

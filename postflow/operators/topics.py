@@ -2,12 +2,18 @@
 
 In round r (from 0) the remaining edges with weight >= min_weight + r *
 weight_step are kept, their connected components found, and every component
-of min_size..max_size words becomes a topic of round r.  Its words, and every
-edge touching them, leave the graph.  Removing whole components cannot split
-the others, so raising the weight bar is what lets later rounds find new
-topics.  All hours run together; each round's topics are written to a table
-under the checkpoint folder and the remaining graph is checkpointed, so the
-driver loop is bounded by ``rounds`` and the plan never grows.
+of min_size..max_size words becomes a topic of round r; its words and their
+edges leave the graph.
+
+Raising the weight bar only splits components, and a topic is a whole
+component of its round, so removing earlier topics never changes the other
+components of a later round: it only drops the components lying inside an
+earlier topic.  A word's topic is therefore the small component holding it
+in the first round where it sits in one.  All rounds are found in one pass:
+each edge is copied into every round whose bar it clears, the small
+components of all (hour, round) graphs are found together, and each is kept
+only in the first round its words are small in.  The work is one bounded
+neighbourhood search, not ten dependent rounds of component labelling.
 """
 
 from __future__ import annotations
@@ -15,8 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators.graph import components, sized_components
-from postflow.session import materialize, scratch_path
+from postflow.operators.graph import small_components
 
 
 def extract_topics(spark: SparkSession, edges: DataFrame, rounds: int = 10,
@@ -27,27 +32,19 @@ def extract_topics(spark: SparkSession, edges: DataFrame, rounds: int = 10,
 
     ``first_links`` may give (hour, src, dst) links with the same components
     as the round-0 edges (such as per-post stars when min_weight is 1);
-    they are used to find round 0's components with fewer edges."""
-    out = scratch_path(spark, "topics")
-    remaining = materialize(edges.select("hour", "src", "dst", "weight"))
-    wrote = False
-    for r in range(rounds):
-        kept = materialize(remaining.filter(F.col("weight") >= min_weight + r * weight_step))
-        if kept.isEmpty():
-            break
-        links = first_links if (r == 0 and first_links is not None) else kept
-        found = materialize(sized_components(components(links), min_size, max_size))
-        found.withColumn("round", F.lit(r)).write.mode("append").parquet(out)
-        wrote = True
-        taken = found.select("hour", F.explode("words").alias("word"))
-        remaining = (kept
-                     .join(taken.withColumnRenamed("word", "src"), ["hour", "src"], "left_anti")
-                     .join(taken.withColumnRenamed("word", "dst"), ["hour", "dst"], "left_anti"))
-    cols = ["hour", F.col("round").cast("int").alias("round"), "topic", "size", "words"]
-    if not wrote:
-        empty = "hour timestamp, round int, topic string, size bigint, words array<string>"
-        return spark.createDataFrame([], empty)
-    return spark.read.parquet(out).select(*cols)
+    they stand in for round 0's edges, which are far more numerous."""
+    bars = F.filter(F.sequence(F.lit(0), F.lit(rounds - 1)),
+                    lambda r: F.col("weight") >= F.lit(min_weight) + r * F.lit(weight_step))
+    layered = edges.select("hour", "src", "dst", F.explode(bars).alias("round"))
+    if first_links is not None:
+        layered = layered.filter(F.col("round") > 0).unionByName(
+            first_links.select("hour", "src", "dst", F.lit(0).alias("round")))
+    comps = small_components(layered, min_size, max_size, keys=("hour", "round"))
+    first = (comps.select("hour", "round", F.explode("words").alias("word"))
+             .groupBy("hour", "word").agg(F.min("round").alias("first_round")))
+    kept = comps.join(first.withColumnRenamed("word", "topic"), ["hour", "topic"]) \
+        .filter(F.col("round") == F.col("first_round"))
+    return kept.select("hour", F.col("round").cast("int").alias("round"), "topic", "size", "words")
 
 
 def burst_topics(topics: DataFrame, flagged: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def word_components(spark: SparkSession, data_dir: str, min_weight: int = 1) ->
 
 def small_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of 2 to 4 words as candidate topics."""
-    return graph.sized_components(word_components(spark, data_dir), 2, 4)
+    return graph.small_components(graph.star_edges(_sets(spark, data_dir)), 2, 4)
 
 
 def event_topics(spark: SparkSession, data_dir: str) -> DataFrame:
