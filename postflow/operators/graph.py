@@ -36,6 +36,25 @@ def word_edges(sets: DataFrame) -> DataFrame:
     return word_pairs(sets).groupBy("hour", "src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 
+def heavy_edges(sets: DataFrame, min_weight: int) -> DataFrame:
+    """(hour, src, dst, weight) for the edges of weight >= min_weight only.
+
+    Such an edge joins two words that each occur in at least min_weight
+    posts of the hour, so every post first drops its words used by fewer
+    posts; only pairs of the remaining words are formed.  Rare words, most
+    of a long post's words, then cost one token row each instead of a row
+    per pair.  ``sets`` holds (seq, hour, words) with unique seq."""
+    if min_weight <= 1:
+        return word_edges(sets)
+    tokens = sets.select("seq", "hour", F.explode("words").alias("word"))
+    common = (tokens.groupBy("hour", "word").agg(F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") >= min_weight).select("hour", "word"))
+    kept = (tokens.join(common, ["hour", "word"], "left_semi")
+            .groupBy("seq", "hour").agg(F.array_sort(F.collect_list("word")).alias("words"))
+            .filter(F.size("words") > 1))
+    return word_edges(kept).filter(F.col("weight") >= min_weight)
+
+
 def star_edges(sets: DataFrame) -> DataFrame:
     """(hour, src, dst) linking each post's smallest word to its other words.
 
@@ -116,29 +135,41 @@ def small_components(edges: DataFrame, min_size: int, max_size: int,
     the large components.
 
     A component of at most k words has every degree below k and diameter at
-    most k - 1.  Each vertex keeps the sorted set of words it has reached
-    (at most k + 1 of them) and a ``full`` flag; k rounds of merging the
-    neighbours' sets give every vertex of a small component exactly its
-    component, while every vertex of a larger one reaches k + 1 words or a
-    vertex of degree >= k and is flagged.  Only vertices of degree below k
-    gather their neighbours' sets, so every group is bounded by k rows and a
-    hub word never concentrates work in one task."""
+    most k - 1.  So a vertex of degree >= k, or next to one, is settled at
+    once as lying in a large component; only the edges between the other
+    vertices (all of degree below k) take part in the search.  There each
+    vertex keeps the sorted set of words it has reached (at most k + 1) and
+    a ``full`` flag; k rounds of merging the neighbours' sets give every
+    vertex of a small component exactly its component, while every vertex
+    of a larger one reaches k + 1 words or a settled vertex and is flagged.
+    Every group in the search holds fewer than k rows, so a hub word never
+    concentrates work in one task, and the rounds touch only the sparse
+    remainder of the graph."""
     keys = list(keys)
     cap = max_size + 1
-    sym = materialize(
-        edges.select(*keys, F.col("src").alias("v"), F.col("dst").alias("u"))
-        .unionByName(edges.select(*keys, F.col("dst").alias("v"), F.col("src").alias("u")))
-        .filter(F.col("v") != F.col("u")).distinct())
+    pairs = (edges.select(*keys, F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+             .filter(F.col("a") != F.col("b")).distinct())
+    sym = pairs.select(*keys, F.col("a").alias("v"), F.col("b").alias("u")).unionByName(
+        pairs.select(*keys, F.col("b").alias("v"), F.col("a").alias("u")))
     degree = sym.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("deg"))
-    state = materialize(degree.select(*keys, "v", F.array("v").alias("reach"),
-                                      (F.col("deg") >= max_size).alias("full")))
-    gatherers = materialize(sym.join(state.filter(~F.col("full")).select(*keys, "v"),
-                                     [*keys, "v"], "left_semi"))
+    # Written once: both the vertex states and the search links read it.
+    with_deg = materialize(sym.join(
+        degree.select(*keys, F.col("v").alias("u"), F.col("deg").alias("deg_u")), [*keys, "u"]))
+    # Low-degree vertices, flagged when a neighbour has degree >= k.
+    low = materialize(
+        with_deg.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("deg"),
+                                        F.max("deg_u").alias("nb_max"))
+        .filter(F.col("deg") < max_size)
+        .select(*keys, "v", F.array("v").alias("reach"),
+                (F.col("nb_max") >= max_size).alias("full")))
+    links = materialize(with_deg.filter(F.col("deg_u") < max_size).select(*keys, "v", "u")
+                        .join(low.select(*keys, "v"), [*keys, "v"], "left_semi"))
+    state = low
     none = F.array().cast("array<string>")
     for _ in range(max_size):
-        seen = gatherers.join(state.select(*keys, F.col("v").alias("u"),
-                                           F.col("reach").alias("r"), F.col("full").alias("f")),
-                              [*keys, "u"])
+        seen = links.join(state.select(*keys, F.col("v").alias("u"),
+                                       F.col("reach").alias("r"), F.col("full").alias("f")),
+                          [*keys, "u"])
         merged = seen.groupBy(*keys, "v").agg(
             F.flatten(F.collect_list("r")).alias("nr"), F.max("f").alias("nf"))
         grown = state.join(merged, [*keys, "v"], "left").select(

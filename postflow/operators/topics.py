@@ -32,7 +32,9 @@ def extract_topics(spark: SparkSession, edges: DataFrame, rounds: int = 10,
 
     ``first_links`` may give (hour, src, dst) links with the same components
     as the round-0 edges (such as per-post stars when min_weight is 1);
-    they stand in for round 0's edges, which are far more numerous."""
+    they stand in for round 0's edges, which are far more numerous.  With
+    them, ``edges`` need only hold the edges of weight >= min_weight +
+    weight_step, the bar of round 1."""
     bars = F.filter(F.sequence(F.lit(0), F.lit(rounds - 1)),
                     lambda r: F.col("weight") >= F.lit(min_weight) + r * F.lit(weight_step))
     layered = edges.select("hour", "src", "dst", F.explode(bars).alias("round"))

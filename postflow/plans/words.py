@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow import tables
 from postflow.operators import graph, scores, topics, words
+from postflow.session import materialize
 
 THRESHOLD = 1.0
 
@@ -82,8 +83,11 @@ def small_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds of topic extraction per hour."""
-    sets = _sets(spark, data_dir)
-    return topics.extract_topics(spark, graph.word_edges(sets),
+    # Word sets are read twice (star links and heavy edges); tokenize once.
+    sets = materialize(_sets(spark, data_dir), "word-sets")
+    # Round 0 needs only connectivity (one star per post); later rounds need
+    # weights, but only of edges clearing round 1's bar of 2.
+    return topics.extract_topics(spark, graph.heavy_edges(sets, 2),
                                  first_links=graph.star_edges(sets))
 
 

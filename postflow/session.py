@@ -63,7 +63,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/postflow-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as a table in the shared
+    checkpoint folder and reading it back.
+
+    Unlike ``checkpoint()`` on an unpersisted plan, which runs the plan once
+    to count and again to save, the plan runs once.  The files live on
+    shared storage, so a lost executor costs no recomputation of earlier
+    rounds."""
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -26,12 +26,25 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than the
+    cluster's default parallelism.
+
+    Text decoding and tokenizing are CPU-bound per row, and a small table
+    stored as one unsplittable row group would otherwise run them in one
+    task.  A large table scans into many splits, so nothing is added."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, STATUSES)
+    return spread(load(spark, data_dir, STATUSES))
 
 
 def status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, STATUS_LINES)
+    return spread(load(spark, data_dir, STATUS_LINES))
 
 
 def repost_curves(spark: SparkSession, data_dir: str) -> DataFrame:
