@@ -191,3 +191,48 @@ FROM e LEFT JOIN anc a ON a.mid = e.mid AND a.ancestor_mid = e.original
 WHERE e.original IS NOT NULL
 GROUP BY 1
 """
+
+SERIES_UPDATES_SQL = "WITH RECURSIVE " + _ANCESTORS_SQL.lstrip().removeprefix("WITH ") + """
+SELECT date_trunc('hour', s.arrived_at) AS batch_hour, anc.ancestor_mid AS mid,
+       arg_max(date_trunc('hour', s.created_at), s.seq) AS hour, max(s.seq) AS seq
+FROM statuses s JOIN anc ON anc.mid = s.mid
+WHERE s.topic = 'retweet' AND s.retweeted_status IS NOT NULL AND s.mid IS NOT NULL
+  AND s.created_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+_CLOSES_SQL = _REPOSTS_SQL + """,
+e AS (SELECT mid, n.original AS original FROM r
+      WHERE coalesce(n.parent, n.original) IS NOT NULL),
+m AS (SELECT seq, mid, date_trunc('hour', arrived_at) AS hour FROM statuses
+      WHERE retweeted_status IS NULL AND mid IS NOT NULL
+        AND mid IN (SELECT mid FROM seg_progress)),
+c AS (SELECT mid, hour, seq FROM m
+      UNION ALL
+      SELECT e.mid, m.hour, m.seq FROM m JOIN e ON e.original = m.mid)
+"""
+
+CLOSE_SIGNALS_SQL = _CLOSES_SQL + """
+SELECT DISTINCT mid, hour, true AS closed FROM c
+"""
+
+BATCH_SIGNALS_SQL = "WITH RECURSIVE " + _ANCESTORS_SQL.lstrip().removeprefix("WITH ") + """,
+m AS (SELECT seq, mid, date_trunc('hour', arrived_at) AS hour FROM statuses
+      WHERE retweeted_status IS NULL AND mid IS NOT NULL
+        AND mid IN (SELECT mid FROM seg_progress)),
+u AS (SELECT date_trunc('hour', s.arrived_at) AS batch_hour, anc.ancestor_mid AS mid,
+             arg_max(date_trunc('hour', s.created_at), s.seq) AS hour, max(s.seq) AS seq
+      FROM statuses s JOIN anc ON anc.mid = s.mid
+      WHERE s.topic = 'retweet' AND s.retweeted_status IS NOT NULL AND s.mid IS NOT NULL
+        AND s.created_at IS NOT NULL
+      GROUP BY 1, 2),
+cand AS (SELECT batch_hour, mid, hour, false AS closed, seq FROM u
+         UNION ALL
+         SELECT hour, mid, hour, true, seq FROM m
+         UNION ALL
+         SELECT m.hour, e.mid, m.hour, true, m.seq FROM m JOIN e ON e.original = m.mid)
+SELECT batch_hour, mid, hour, closed FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_hour, mid ORDER BY closed DESC, seq DESC) AS rn
+  FROM cand)
+WHERE rn = 1
+"""

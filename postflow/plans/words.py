@@ -101,3 +101,77 @@ SELECT topic, date_trunc('hour', created_at) AS hour, count(*) AS n
 FROM statuses WHERE created_at IS NOT NULL
 GROUP BY ALL
 """
+
+# Words of each dated post: lower-case, runs of letters and digits, each run
+# split into Han and non-Han pieces, Han pieces cut into overlapping
+# two-character words (a lone Han character stays).
+_WORDS_SQL = r"""
+WITH runs AS (
+  SELECT seq, mid, topic, created_at, date_trunc('hour', created_at) AS hour,
+         flatten([regexp_extract_all(r, '\p{Han}+|[^\p{Han}]+')
+                  FOR r IN regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}]+')]) AS pieces
+  FROM statuses
+),
+p AS (
+  SELECT seq, mid, topic, created_at, hour,
+         flatten([CASE WHEN NOT regexp_matches(x, '^\p{Han}') THEN [x]
+                       WHEN length(x) < 2 THEN [x]
+                       ELSE [substr(x, i, 2) FOR i IN range(1, length(x))] END
+                  FOR x IN pieces]) AS words
+  FROM runs
+),
+stop AS (SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL),
+sets AS (
+  SELECT seq, hour, unnest(list_distinct(words)) AS word FROM p WHERE created_at IS NOT NULL
+),
+kept AS (SELECT * FROM sets WHERE word NOT IN (SELECT word FROM stop))
+"""
+
+POST_TOKENS_SQL = _WORDS_SQL + """
+SELECT seq, mid, hour, CAST(generate_subscripts(words, 1) - 1 AS INTEGER) AS pos,
+       unnest(words) AS word
+FROM p
+"""
+
+WORD_STATISTICS_SQL = _WORDS_SQL + """
+SELECT word, hour, count(*) AS n
+FROM (SELECT hour, unnest(words) AS word FROM p WHERE created_at IS NOT NULL)
+GROUP BY ALL
+"""
+
+WORD_POST_COUNTS_SQL = _WORDS_SQL + """
+SELECT word, hour, count(*) AS n FROM kept GROUP BY ALL
+"""
+
+_MOMENTS_SQL = _WORDS_SQL + """,
+x AS (SELECT word, hour, count(*) AS n FROM kept GROUP BY ALL),
+m AS (
+  SELECT word, hour, n,
+         CAST((epoch(hour) - epoch(min(hour) OVER w)) / 3600 + 1 AS BIGINT) AS periods,
+         sum(n) OVER w AS total, sum(n * n) OVER w AS total_sq
+  FROM x
+  WINDOW w AS (PARTITION BY word ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+z AS (
+  SELECT *, CAST(periods AS HUGEINT) * n - total AS num,
+         CAST(periods AS HUGEINT) * total_sq - CAST(total AS HUGEINT) * total AS var
+  FROM m
+)
+"""
+
+WORD_ZSCORES_SQL = _MOMENTS_SQL + """
+SELECT word, hour, n, periods, CAST(total AS BIGINT), CAST(total_sq AS BIGINT),
+       CASE WHEN var <> 0 THEN CAST(num AS DOUBLE) / sqrt(CAST(var AS DOUBLE)) END AS zscore
+FROM z
+"""
+
+KEYWORD_BURSTS_SQL = _MOMENTS_SQL + """
+SELECT word, hour, n, CAST(num AS DOUBLE) / sqrt(CAST(var AS DOUBLE)) AS zscore
+FROM z WHERE num * num > var
+"""
+
+WORD_EDGES_SQL = _WORDS_SQL + """
+SELECT a.hour, a.word AS src, b.word AS dst, count(*) AS weight
+FROM kept a JOIN kept b ON a.seq = b.seq AND a.word < b.word
+GROUP BY ALL
+"""

@@ -13,6 +13,9 @@ CASES = [
     ("repost_ancestors", plans.REPOST_ANCESTORS_SQL),
     ("cascade_counts", plans.CASCADE_COUNTS_SQL),
     ("cascade_summary", plans.CASCADE_SUMMARY_SQL),
+    ("series_updates", plans.SERIES_UPDATES_SQL),
+    ("close_signals", plans.CLOSE_SIGNALS_SQL),
+    ("batch_signals", plans.BATCH_SIGNALS_SQL),
 ]
 
 
