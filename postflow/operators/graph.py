@@ -60,11 +60,12 @@ def star_edges(sets: DataFrame) -> DataFrame:
 
     The words of one post form a clique in the co-occurrence graph; for
     connectivity at weight >= 1 a star through the smallest word is
-    equivalent, and it has one edge per word instead of one per pair."""
+    equivalent, and it has one edge per word instead of one per pair.  A
+    link repeats once per post it comes from; the component operators drop
+    repeats in their first shuffle."""
     return (sets.filter(F.size("words") > 1)
             .select("hour", F.col("words")[0].alias("src"),
-                    F.explode(F.slice("words", 2, F.size("words") - 1)).alias("dst"))
-            .distinct())
+                    F.explode(F.slice("words", 2, F.size("words") - 1)).alias("dst")))
 
 
 def vocabulary(sets: DataFrame) -> DataFrame:
