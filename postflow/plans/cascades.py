@@ -25,7 +25,7 @@ def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_originals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Originals known only from embedded copies."""
-    return store.backfill_originals(tables.statuses(spark, data_dir))
+    return store.backfill_originals(tables.statuses(spark, data_dir, embedded=None))
 
 
 def deduplicated_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 STATUSES = "statuses"
 STATUS_LINES = "status_lines"
@@ -39,8 +40,33 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, STATUSES))
+def with_embedded(schema: T.StructType, embedded: tuple[str, ...] | None) -> T.StructType:
+    """The feed schema keeping only the ``embedded`` fields of the embedded
+    original (all of them when None)."""
+    if embedded is None:
+        return schema
+    fields = []
+    for f in schema.fields:
+        if f.name == "retweeted_status" and isinstance(f.dataType, T.StructType):
+            kept = [x for x in f.dataType.fields if x.name in embedded]
+            f = T.StructField(f.name, T.StructType(kept), f.nullable)
+        fields.append(f)
+    return T.StructType(fields)
+
+
+def statuses(spark: SparkSession, data_dir: str,
+             embedded: tuple[str, ...] | None = ("mid",)) -> DataFrame:
+    """The decoded feed.
+
+    Every repost carries a full copy of its original, text included, yet
+    most jobs need only the original's mid and whether there is one.
+    Testing the embedded struct for null makes Spark read all of its
+    fields, so the table is read with a schema holding only the
+    ``embedded`` fields (None keeps all).  Parquet records a missing struct
+    apart from its fields, so null tests stay exact."""
+    path = table_path(data_dir, STATUSES)
+    schema = with_embedded(spark.read.parquet(path).schema, embedded)
+    return spread(spark.read.schema(schema).parquet(path))
 
 
 def status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
