@@ -96,3 +96,49 @@ CLOSED_HOURS_SQL = """
 SELECT seq, mid, hour, closed FROM curve_signals
 WHERE hour < TIMESTAMPTZ '2024-03-20 12:00:00+00'
 """
+
+# Greedy segmentation stated directly: from anchor a the segment breaks at the
+# first point j for which some point i between them lies more than 10 from
+# the line a-j (tested exactly by cross-multiplication); the next anchor is
+# j - 1.  Points are numbered k = 1.. in hour order per mid.
+_SEGMENT_CHAIN_SQL = """
+WITH RECURSIVE
+pts AS (SELECT DISTINCT mid, CAST(epoch(hour) // 3600 AS BIGINT) AS x, reposts AS y
+        FROM repost_curves),
+p AS (SELECT mid, x, y, row_number() OVER (PARTITION BY mid ORDER BY x) AS k,
+             count(*) OVER (PARTITION BY mid) AS n
+      FROM pts),
+brk AS (
+  SELECT pa.mid, pa.k AS a, min(pj.k) AS j
+  FROM p pa
+  JOIN p pj ON pj.mid = pa.mid AND pj.k > pa.k + 1
+  JOIN p pi ON pi.mid = pa.mid AND pi.k > pa.k AND pi.k < pj.k
+  WHERE abs((pi.y - pa.y) * (pj.x - pa.x) - (pj.y - pa.y) * (pi.x - pa.x)) > 10 * (pj.x - pa.x)
+  GROUP BY 1, 2
+),
+chain(mid, a) AS (
+  SELECT mid, 1 FROM p WHERE k = 1
+  UNION ALL
+  SELECT c.mid, b.j - 1 FROM chain c JOIN brk b ON b.mid = c.mid AND b.a = c.a
+),
+segs AS (
+  SELECT c.mid, c.a AS s, b.j - 1 AS e, false AS final
+  FROM chain c JOIN brk b ON b.mid = c.mid AND b.a = c.a
+  UNION ALL
+  SELECT c.mid, c.a, p.n, true
+  FROM chain c JOIN p ON p.mid = c.mid AND p.k = c.a
+  WHERE NOT EXISTS (SELECT 1 FROM brk b WHERE b.mid = c.mid AND b.a = c.a)
+)
+SELECT s.mid, to_timestamp(ps.x * 3600) AS start_hour, ps.y AS start_count,
+       to_timestamp(pe.x * 3600) AS end_hour, pe.y AS end_count, s.final
+FROM segs s
+JOIN p ps ON ps.mid = s.mid AND ps.k = s.s
+JOIN p pe ON pe.mid = s.mid AND pe.k = s.e
+"""
+
+SEGMENTS_OPEN_SQL = f"""
+SELECT mid, start_hour, start_count, end_hour, end_count
+FROM ({_SEGMENT_CHAIN_SQL}) WHERE NOT final
+"""
+
+SEGMENTS_CLOSED_SQL = _SEGMENT_CHAIN_SQL

@@ -7,6 +7,8 @@ CASES = [
     ("series_bounds", plans.SERIES_BOUNDS_SQL),
     ("series_range", plans.SERIES_RANGE_SQL),
     ("closed_hours", plans.CLOSED_HOURS_SQL),
+    ("segments_open", plans.SEGMENTS_OPEN_SQL),
+    ("segments_closed", plans.SEGMENTS_CLOSED_SQL),
 ]
 
 
