@@ -101,10 +101,12 @@ WHERE hour < TIMESTAMPTZ '2024-03-20 12:00:00+00'
 # first point j for which some point i between them lies more than 10 from
 # the line a-j (tested exactly by cross-multiplication); the next anchor is
 # j - 1.  Points are numbered k = 1.. in hour order per mid.
-_SEGMENT_CHAIN_SQL = """
+def _segment_chain_sql(points: str) -> str:
+    """Segments of the series given by ``points``, SQL yielding (mid, x, y)
+    with x in hours since 1970."""
+    return """
 WITH RECURSIVE
-pts AS (SELECT DISTINCT mid, CAST(epoch(hour) // 3600 AS BIGINT) AS x, reposts AS y
-        FROM repost_curves),
+pts AS (""" + points + """),
 p AS (SELECT mid, x, y, row_number() OVER (PARTITION BY mid ORDER BY x) AS k,
              count(*) OVER (PARTITION BY mid) AS n
       FROM pts),
@@ -136,9 +138,35 @@ JOIN p ps ON ps.mid = s.mid AND ps.k = s.s
 JOIN p pe ON pe.mid = s.mid AND pe.k = s.e
 """
 
+_ALL_POINTS_SQL = """
+SELECT DISTINCT mid, CAST(epoch(hour) // 3600 AS BIGINT) AS x, reposts AS y FROM repost_curves
+"""
+
 SEGMENTS_OPEN_SQL = f"""
 SELECT mid, start_hour, start_count, end_hour, end_count
-FROM ({_SEGMENT_CHAIN_SQL}) WHERE NOT final
+FROM ({_segment_chain_sql(_ALL_POINTS_SQL)}) WHERE NOT final
 """
 
-SEGMENTS_CLOSED_SQL = _SEGMENT_CHAIN_SQL
+SEGMENTS_CLOSED_SQL = _segment_chain_sql(_ALL_POINTS_SQL)
+
+# Per signalled mid: points from its progress mark to its latest signal
+# hour; the last segment counts only when the latest signal closes it.
+_SIGNALLED_SQL = """
+SELECT s.mid, max(s.hour) AS hi, arg_max(s.closed, s.seq) AS closed,
+       coalesce(any_value(p.segmented_until), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS lo
+FROM curve_signals s LEFT JOIN seg_progress p ON p.mid = s.mid
+GROUP BY s.mid
+"""
+
+SEGMENT_PROGRESS_SQL = f"""
+WITH sig AS ({_SIGNALLED_SQL}),
+seg AS ({_segment_chain_sql(f"""
+  SELECT DISTINCT c.mid, CAST(epoch(c.hour) // 3600 AS BIGINT) AS x, c.reposts AS y
+  FROM repost_curves c JOIN ({_SIGNALLED_SQL}) g ON g.mid = c.mid
+  WHERE c.hour BETWEEN g.lo AND g.hi""")})
+SELECT sig.mid,
+       greatest(sig.lo, coalesce(max(seg.end_hour) FILTER (WHERE NOT seg.final OR sig.closed),
+                                 sig.lo)) AS segmented_until
+FROM sig LEFT JOIN seg ON seg.mid = sig.mid
+GROUP BY sig.mid, sig.lo
+"""

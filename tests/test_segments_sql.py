@@ -9,6 +9,7 @@ CASES = [
     ("closed_hours", plans.CLOSED_HOURS_SQL),
     ("segments_open", plans.SEGMENTS_OPEN_SQL),
     ("segments_closed", plans.SEGMENTS_CLOSED_SQL),
+    ("segment_progress", plans.SEGMENT_PROGRESS_SQL),
 ]
 
 
