@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.functions.arrays import explode_items
 from postflow.functions.dims import gender_of, region_of, target_mid, verified_of
 from postflow.functions.time import hour_of
 from postflow.sources.feed import RETWEET, dated, flat_posts, on_topic
@@ -50,7 +51,7 @@ def audience(rows: DataFrame, dimension: str) -> DataFrame:
 
     For ``mood`` the rows need a ``moods`` array column."""
     if dimension == "mood":
-        exploded = rows.select("target_mid", "hour", F.explode("moods").alias("value"))
+        exploded = explode_items(rows, "moods", "value", "target_mid", "hour")
     else:
         value, keep = dimension_value(dimension)
         exploded = rows.filter(keep).select("target_mid", "hour", value.alias("value"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.functions.arrays import explode_items, posexplode_items
 from postflow.session import materialize
 
 MAX_ROUNDS = 64
@@ -26,7 +27,7 @@ def word_pairs(sets: DataFrame) -> DataFrame:
     """(hour, src, dst) for each unordered pair of distinct words of a post,
     src < dst.  ``sets`` holds sorted distinct word arrays."""
     n = F.size("words")
-    return (sets.select("hour", "words", F.posexplode("words").alias("i", "src"))
+    return (posexplode_items(sets, "words", "i", "src", "hour", "words")
             .select("hour", "src",
                     F.explode(F.slice("words", F.col("i") + 2, n - F.col("i") - 1)).alias("dst")))
 
@@ -46,7 +47,7 @@ def heavy_edges(sets: DataFrame, min_weight: int) -> DataFrame:
     per pair.  ``sets`` holds (seq, hour, words) with unique seq."""
     if min_weight <= 1:
         return word_edges(sets)
-    tokens = sets.select("seq", "hour", F.explode("words").alias("word"))
+    tokens = explode_items(sets, "words", "word", "seq", "hour")
     common = (tokens.groupBy("hour", "word").agg(F.count(F.lit(1)).alias("n"))
               .filter(F.col("n") >= min_weight).select("hour", "word"))
     kept = (tokens.join(common, ["hour", "word"], "left_semi")
@@ -63,16 +64,17 @@ def star_edges(sets: DataFrame) -> DataFrame:
     equivalent, and it has one edge per word instead of one per pair.  A
     link repeats once per post it comes from; the component operators drop
     repeats in their first shuffle."""
-    return (sets.filter(F.size("words") > 1)
-            .select("hour", F.col("words")[0].alias("src"),
-                    F.explode(F.slice("words", 2, F.size("words") - 1)).alias("dst")))
+    others = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
+    # get() is null for a post without words, which has no links anyway.
+    return explode_items(sets.select("hour", F.get("words", 0).alias("src"), others.alias("others")),
+                         "others", "dst", "hour", "src")
 
 
 def vocabulary(sets: DataFrame) -> DataFrame:
     """(hour, word, vertex_id): the hour's distinct words with ids unique in
     the hour.  Ids are assigned once and checkpointed, so every reader of the
     result sees the same ids."""
-    words = sets.select("hour", F.explode("words").alias("word")).distinct()
+    words = explode_items(sets, "words", "word", "hour").distinct()
     return materialize(words.withColumn("vertex_id", F.monotonically_increasing_id()))
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postflow.functions.arrays import explode_items
+
 try:
     import ahocorasick
 except ImportError:
@@ -90,4 +92,4 @@ def _moods_jvm(pairs: list[tuple[str, str]], text: Column) -> Column:
 def post_moods(spark, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per (seq, mood) for each post and each mood it carries."""
     tagged = posts.select("seq", "mid", moods_column(spark, lexicon, F.col("text")).alias("moods"))
-    return tagged.select("seq", "mid", F.explode("moods").alias("mood"))
+    return explode_items(tagged, "moods", "mood", "seq", "mid")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.functions.arrays import explode_items
 from postflow.functions.time import hour_of
 from postflow.functions.tokens import words as split_words
 
@@ -62,5 +63,5 @@ def word_sets(posts: DataFrame, stop: Column, tokenizer=split_words) -> DataFram
 
 def word_post_counts(sets: DataFrame) -> DataFrame:
     """(word, hour, n): document frequency, posts of the hour using the word."""
-    return (sets.select("hour", F.explode("words").alias("word"))
+    return (explode_items(sets, "words", "word", "hour")
             .groupBy("word", "hour").agg(F.count(F.lit(1)).alias("n")))
