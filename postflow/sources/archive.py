@@ -113,8 +113,12 @@ def decode(lines: DataFrame) -> DataFrame:
                    F.when(rs.isNull(), F.lit(None))
                    .otherwise(rs.withField("created_at", rs_created))) \
         .dropFields(CORRUPT)
-    return parsed.withColumn("post", post) \
-        .withColumn("accepted", F.coalesce(accepted, F.lit(False))).drop("_w")
+    # The pair is emitted by a generator: Catalyst pushes a filter on a
+    # projected column below the projection, copying the JSON parse into
+    # it, so filtering on ``accepted`` would parse every line twice.
+    # Filters cannot be pushed below a generator's output.
+    decoded = F.struct(post.alias("post"), F.coalesce(accepted, F.lit(False)).alias("accepted"))
+    return parsed.select(*lines.columns, F.inline(F.array(decoded)))
 
 
 def flat_fields(post: Column) -> list[Column]:
