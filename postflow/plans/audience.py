@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postflow import tables
 from postflow.functions.time import hour_of
@@ -75,8 +76,12 @@ def hourly_moods(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = F.concat(F.array(F.lit(None).cast("string")), F.col("moods"))
     counts = (tagged.select("hour", F.explode(cells).alias("mood"))
               .groupBy("hour", "mood").agg(F.count(F.lit(1)).alias("n")))
-    totals = counts.filter(F.col("mood").isNull()).select("hour", F.col("n").alias("posts"))
-    return counts.filter(F.col("mood").isNotNull()).join(totals, "hour")
+    # The total rides along by a window over the hour (at most eight rows
+    # each), so the tagged posts are scanned once rather than once per side
+    # of a join.
+    total = F.max(F.when(F.col("mood").isNull(), F.col("n"))).over(Window.partitionBy("hour"))
+    return (counts.withColumn("posts", total).filter(F.col("mood").isNotNull())
+            .select("hour", "mood", "n", "posts"))
 
 
 _SPREADERS_SQL = """

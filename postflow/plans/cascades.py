@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow import tables
 from postflow.operators import cascades, signals, store
+from postflow.session import materialize
 from postflow.sources.feed import flat_posts as flatten
 
 
@@ -38,6 +39,12 @@ def repost_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascades.repost_edges(tables.statuses(spark, data_dir))
 
 
+def _nodes(spark: SparkSession, statuses: DataFrame) -> DataFrame:
+    # Repost nodes feed the ancestor walk and the counts beside it; they are
+    # aggregated from the feed once and written, not once per use.
+    return materialize(cascades.repost_nodes(statuses), "repost-nodes")
+
+
 def _pairs(spark: SparkSession, statuses: DataFrame) -> DataFrame:
     return cascades.ancestors(spark, cascades.repost_edges(statuses))
 
@@ -49,14 +56,15 @@ def repost_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(mid, hour, reposts): direct and indirect reposts per post and hour."""
-    statuses = tables.statuses(spark, data_dir)
-    return cascades.repost_series(cascades.repost_nodes(statuses), _pairs(spark, statuses))
+    nodes = _nodes(spark, tables.statuses(spark, data_dir))
+    pairs = cascades.ancestors(spark, cascades.edges_of(nodes))
+    return cascades.repost_series(nodes, pairs)
 
 
 def cascade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per original: total and direct reposts, depth and hour span."""
-    statuses = tables.statuses(spark, data_dir)
-    return cascades.cascade_summary(cascades.repost_edges(statuses), _pairs(spark, statuses))
+    edges = cascades.edges_of(_nodes(spark, tables.statuses(spark, data_dir)))
+    return cascades.cascade_summary(edges, cascades.ancestors(spark, edges))
 
 
 def series_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +89,7 @@ def close_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates and closes merged per series and batch, a close winning."""
     statuses = tables.statuses(spark, data_dir)
-    edges = cascades.repost_edges(statuses)
+    edges = cascades.edges_of(_nodes(spark, statuses))
     updates = signals.series_updates(statuses, cascades.ancestors(spark, edges))
     markers = signals.end_markers(statuses, tables.seg_progress(spark, data_dir))
     return signals.batch_signals(updates, markers, edges)

@@ -92,8 +92,14 @@ def event_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def burst_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event topics holding at least one bursting word of their hour."""
-    return topics.burst_topics(event_topics(spark, data_dir), keyword_bursts(spark, data_dir))
+    """Event topics holding at least one bursting word of their hour.
+
+    Topics and bursts read the same word sets, tokenized once."""
+    sets = materialize(_sets(spark, data_dir), "word-sets")
+    found = topics.extract_topics(spark, graph.heavy_edges(sets, 2),
+                                  first_links=graph.star_edges(sets))
+    flagged = scores.bursts(scores.word_zscores(words.word_post_counts(sets)), THRESHOLD)
+    return topics.burst_topics(found, flagged)
 
 
 INGEST_VOLUME_SQL = """
