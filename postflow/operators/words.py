@@ -14,8 +14,9 @@ from postflow.functions.arrays import explode_items
 from postflow.functions.time import hour_of
 from postflow.functions.tokens import words as split_words
 
-# Largest stop-word list applied as an inline array.
-MAX_STOP_WORDS = 100_000
+# Largest stop-word list applied as an inline array; a longer list is
+# removed by a join instead.
+MAX_INLINE_STOP_WORDS = 10_000
 
 
 def post_tokens(posts: DataFrame, tokenizer=split_words) -> DataFrame:
@@ -41,24 +42,36 @@ def ingest_volume(posts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def stop_array(stop_words: DataFrame, max_words: int = MAX_STOP_WORDS) -> Column:
-    """The stop list as an inline array literal, after a size check."""
-    words = stop_words.select("word").filter(F.col("word").isNotNull()).distinct()
-    n = words.count()
-    if n > max_words:
-        raise ValueError(f"stop list has {n} words, more than {max_words}")
-    values = sorted(r["word"] for r in words.collect())
+def stop_list(stop_words: DataFrame,
+              max_inline: int = MAX_INLINE_STOP_WORDS) -> Column | DataFrame:
+    """The stop list for :func:`word_sets`: an inline array literal when it
+    holds at most ``max_inline`` distinct words (checked before anything is
+    collected), else the distinct word table, to be removed by a join."""
+    table = stop_words.select("word").filter(F.col("word").isNotNull()).distinct()
+    if table.limit(max_inline + 1).count() > max_inline:
+        return table
+    values = sorted(r["word"] for r in table.collect())
     if not values:
         return F.array().cast("array<string>")
     return F.array(*[F.lit(w) for w in values])
 
 
-def word_sets(posts: DataFrame, stop: Column, tokenizer=split_words) -> DataFrame:
+def word_sets(posts: DataFrame, stop: Column | DataFrame, tokenizer=split_words) -> DataFrame:
     """(seq, hour, words): each dated post's distinct words minus exact stop
-    words, sorted by code point.  A stop word removes only itself."""
+    words, sorted by code point.  A stop word removes only itself.
+
+    ``stop`` is an array column (see :func:`stop_list`) or a one-column
+    ``word`` table; with a table, the tokens are anti-joined with it (Spark
+    broadcasts it only if it passes its own size check) and regrouped per
+    post, and a post left with no words has no row."""
     dated = posts.filter(F.col("created_at").isNotNull())
-    ws = F.array_sort(F.array_except(tokenizer(F.col("text")), stop))
-    return dated.select("seq", hour_of(F.col("created_at")).alias("hour"), ws.alias("words"))
+    hour = hour_of(F.col("created_at")).alias("hour")
+    if isinstance(stop, Column):
+        ws = F.array_sort(F.array_except(tokenizer(F.col("text")), stop))
+        return dated.select("seq", hour, ws.alias("words"))
+    distinct = dated.select("seq", hour, F.array_distinct(tokenizer(F.col("text"))).alias("words"))
+    kept = explode_items(distinct, "words", "word", "seq", "hour").join(stop, "word", "left_anti")
+    return kept.groupBy("seq", "hour").agg(F.array_sort(F.collect_list("word")).alias("words"))
 
 
 def word_post_counts(sets: DataFrame) -> DataFrame:

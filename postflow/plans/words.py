@@ -31,7 +31,7 @@ def ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    stop = words.stop_array(tables.stop_words(spark, data_dir))
+    stop = words.stop_list(tables.stop_words(spark, data_dir))
     return words.word_sets(tables.statuses(spark, data_dir), stop)
 
 

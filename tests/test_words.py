@@ -218,3 +218,17 @@ def test_topics_two_rounds(spark):
            topics.extract_topics(spark, graph.word_edges(sets),
                                  first_links=graph.star_edges(sets)).collect()}
     assert got == {(0, ("a", "b", "c")), (1, ("d", "e", "f")), (1, ("g", "h"))}
+
+
+def test_long_stop_lists_are_joined(spark):
+    from postflow.operators import words as ops
+    from pyspark.sql import functions as F
+    folder = sf_dir()
+    posts = spark.read.parquet(f"{folder}/statuses.parquet")
+    stop = spark.read.parquet(f"{folder}/stop_words.parquet")
+    inline = ops.stop_list(stop)
+    joined = ops.stop_list(stop, max_inline=0)
+    assert not isinstance(joined, type(inline))
+    nonempty = F.size("words") > 0
+    want = rows_of(ops.word_sets(posts, inline).filter(nonempty))
+    assert rows_of(ops.word_sets(posts, joined)) == want
