@@ -34,10 +34,12 @@ def spread(df: DataFrame) -> DataFrame:
     Text decoding and tokenizing are CPU-bound per row, and a small table
     stored as one unsplittable row group would otherwise run them in one
     task.  A large table scans into many splits, so nothing is added."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def with_embedded(schema: T.StructType, embedded: tuple[str, ...] | None) -> T.StructType:
