@@ -27,7 +27,9 @@ def _write(df: DataFrame, path: str, by_day: str | None = None,
            partition_by: tuple[str, ...] = ()) -> str:
     cols = list(partition_by)
     if by_day is not None:
-        df = df.withColumn(DAY, F.to_date(by_day))
+        # The UTC day, whatever the session's time zone.
+        days = F.floor(F.unix_seconds(F.col(by_day)) / 86400).cast("int")
+        df = df.withColumn(DAY, F.date_from_unix_date(days))
         cols.append(DAY)
     writer = df.write.mode("overwrite")
     if cols:
