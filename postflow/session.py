@@ -73,5 +73,5 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     rounds."""
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
