@@ -9,6 +9,7 @@ lost executor costs no more than part of one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postflow.llm.exact_copies import exact_copies
 from postflow.llm.packing import document_pieces, pack
@@ -42,8 +43,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask personal data in the texts."""
-    return mask_personal_data(docs, fitted(docs))
+    """Mask personal data in the texts; n_chars follows the masked text."""
+    out = mask_personal_data(docs, fitted(docs))
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
