@@ -9,20 +9,26 @@ ids of a text are gathered from those of its words.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from postflow.llm.arrow import ranges, starts_of
 
 # Words kept by a worker; beyond it the store starts anew.
-MAX_WORDS = 400_000
+MAX_WORDS = 800_000
 # Closing punctuation: printable ASCII signs but the apostrophe, which can join letters.
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-PROBES = ["One two,\t3\n four's", "word.) Ends?! it's... 7% x-", "\u00e9t\u00e9, \u4e2d\u6587! a\u0301;"]
+# Words of lower-case Latin-1 letters, which no normalizer or splitting rule changes.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
+AT_ONCE = 2_000  # words in one call of the library, which slows down with more
+PROBES = ["plain words für été ærø ßÿ",
+          "One two,\t3\n four's", "word.) Ends?! it's... 7% x-", "\u00e9t\u00e9, \u4e2d\u6587! a\u0301;"]
 
 
 class WordStore:
@@ -45,16 +51,21 @@ class WordStore:
     def places(self, words: pa.Array) -> np.ndarray:
         """Where the store holds each of these words."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)  # faster than a list of scalars
         if len(self.place) + len(distinct) > self.max_words:
             self.clear()
-        if new := [w for w in distinct if w not in self.place]:
+        known = len(self.place)
+        found = np.fromiter(map(self.place.get, distinct, repeat(-1)), np.int64, len(distinct))
+        unknown = np.flatnonzero(found < 0)
+        if len(unknown):
+            new = distinct[unknown].tolist()
+            found[unknown] = np.arange(known, known + len(new))
             ids, counts = self.new_ids(new)
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+            self.place.update(zip(new, range(known, known + len(new))))
             self.start = np.concatenate([self.start, len(self.pool) + starts_of(counts)])
             self.length = np.concatenate([self.length, counts])
             self.pool = np.concatenate([self.pool, ids])
-        return np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))[np.asarray(coded.indices)]
+        return found[np.asarray(coded.indices)]
 
     def gather(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words at these places end to end, and how many each has."""
@@ -62,6 +73,12 @@ class WordStore:
         return self.pool[ranges(self.start[place], lengths)], lengths
 
 
+def strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut UTF-8 bytes into strings of these sizes."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data)))
+
+
 def per_list(lengths: np.ndarray, lists: pa.Array) -> np.ndarray:
     """Sum the lengths of all members of each list."""
     total = np.concatenate([[0], np.cumsum(lengths)])
@@ -75,6 +92,10 @@ class WordTokenizer(WordStore):
     def __init__(self, path: str, max_words: int = MAX_WORDS):
         super().__init__(max_words)
         self.model = Tokenizer.from_file(path)
+        # The same without steps that leave a plain word as it is.
+        self.merges = Tokenizer.from_file(path)
+        self.merges.normalizer = normalizers.Sequence([])
+        self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         # The strings of added tokens are found before a text is split or lowered.
         self.added = [t.content.lower() for t in self.model.get_added_tokens_decoder().values()]
         for probe in PROBES:
@@ -83,9 +104,19 @@ class WordTokenizer(WordStore):
                 raise ValueError(f"{path} doesn't split texts at white space and punctuation")
 
     def new_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = self.model.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.asarray(found.word_ids, dtype=np.int64), minlength=len(words))
-        return np.asarray(found.ids, dtype=np.int32), counts
+        plain = np.fromiter((PLAIN.fullmatch(w) is not None for w in words), bool, len(words))
+        order = np.argsort(~plain, kind="stable")
+        cut = int(plain.sum())
+        runs = [(self.merges if i < cut else self.model, order[i:min(i + AT_ONCE, cut if i < cut else len(words))])
+                for i in (*range(0, cut, AT_ONCE), *range(cut, len(words), AT_ONCE))]
+        ids, counts = [], np.zeros(len(words), np.int64)
+        for model, some in runs:
+            found = model.encode([words[i] for i in some], is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.asarray(found.ids, dtype=np.int32))
+            counts[some] = np.bincount(np.asarray(found.word_ids, dtype=np.int64), minlength=len(some))
+        starts = np.empty_like(counts)
+        starts[order] = starts_of(counts[order])
+        return np.concatenate(ids)[ranges(starts, counts)], counts
 
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words end to end, and the number of ids of each."""
@@ -97,8 +128,9 @@ class WordTokenizer(WordStore):
             whole = pc.or_(whole, pc.match_substring(plain, token))
         stems = pc.if_else(whole, words, stems)
         # What follows the stem; only trimmed words have any.
-        tails = pa.array([w[n:] for w, n in zip(words.to_pylist(), pc.utf8_length(stems).to_pylist())],
-                         pa.large_string())
+        ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+        cut = ends[:-1] + np.asarray(pc.binary_length(stems))
+        tails = strings(np.frombuffer(words.buffers()[2] or b"", np.uint8)[ranges(cut, ends[1:] - cut)], ends[1:] - cut)
         place = self.places(pa.concat_arrays([stems, tails]))
         ids, lengths = self.gather(place.reshape(2, -1).T.ravel())  # each stem, then its tail
         return ids, lengths.reshape(-1, 2).sum(axis=1)
