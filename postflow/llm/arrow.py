@@ -24,12 +24,12 @@ def slices(batch: pa.RecordBatch, column: str = "text",
             yield batch.slice(lo, hi - lo)
 
 
-def mapped(step: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text"
-           ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def mapped(step: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text",
+           limit: int = SLICE_BYTES) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for ``mapInArrow`` that applies ``step`` to bounded slices."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 yield step(part)
     return run
 

@@ -83,16 +83,21 @@ class Coder:
         n_bytes = (before[first + counts] - before[first] + 7) // 8
         shift = 8 * starts_of(n_bytes) - before[first]
         at = before[:-1] + np.repeat(shift, counts)
-        byte, bit = at >> 3, (at & 7).astype(np.uint64)
-        code = self.codes[ids] << (np.uint64(32) - size.astype(np.uint64) - bit)
         total = int(n_bytes.sum())
-        out = np.zeros(total + 4)
-        for k in range(4):  # codes share no bits, so sums put them together
-            part = (code >> np.uint64(24 - 8 * k)) & np.uint64(255)
-            out[k:] += np.bincount(byte, part, minlength=total + 4)[:total + 4 - k]
+        out = np.zeros(total // 4 + 3, np.uint64)
+        if len(ids):
+            # Each code in a window of 64 bits from its 32-bit word on; codes share
+            # no bits, so adding up those of a word puts them together.
+            word = at >> 5
+            window = self.codes[ids] << (64 - size - (at & 31)).astype(np.uint64)
+            first_in = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            both = np.add.reduceat(window, first_in)
+            out[word[first_in]] += both >> np.uint64(32)
+            out[word[first_in] + 1] += both & np.uint64(0xFFFFFFFF)
+        out = out.astype(">u4").view(np.uint8)[:total]
         marks = -(-counts // CHECKPOINT)
         place = np.repeat(first - CHECKPOINT * starts_of(marks), marks) + CHECKPOINT * np.arange(marks.sum())
-        return out[:total].astype(np.uint8), n_bytes, before[place] - np.repeat(before[first], marks), marks
+        return out, n_bytes, before[place] - np.repeat(before[first], marks), marks
 
     def decode(self, data: np.ndarray, n_bytes: np.ndarray, counts: np.ndarray,
                checkpoints: np.ndarray) -> np.ndarray:

@@ -6,7 +6,8 @@ first, and its new neighbours enter the agenda.  What is no piece in the end
 falls back to its bytes.
 
 No piece goes from another character to a space, so words, each with the
-spaces before it, are encoded on their own.  Words repeat, and a worker encodes
+spaces before it, are encoded on their own, as is closing punctuation that no
+piece joins to a letter.  Words repeat, and a worker encodes
 each once.  For every Arrow batch, the words that are new to the worker are
 also encoded with the sentencepiece library and must come out the same.
 """
@@ -25,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 from postflow.llm.arrow import mapped
 from postflow.llm.tables import documents, tokenizer_file
-from postflow.llm.words import MAX_WORDS, WordStore, per_list, with_end
+from postflow.llm.words import MAX_WORDS, SIGNS, WordStore, with_end
 
 SPACE = "▁"  # the sign that stands for a space in pieces
 
@@ -34,7 +35,6 @@ class PieceEncoder(WordStore):
     """ids of whole texts, equal to ``SentencePieceProcessor.encode(text)``."""
 
     def __init__(self, path: str, max_words: int = MAX_WORDS):
-        super().__init__(max_words)
         self.model = SentencePieceProcessor(model_file=path)
         ids = range(self.model.get_piece_size())
         plain = [i for i in ids if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
@@ -43,6 +43,9 @@ class PieceEncoder(WordStore):
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError(f"{path} has pieces of several words")
+        # Signs that no piece joins to a letter or digit before them.
+        joined = {b for piece in self.ids for a, b in zip(piece, piece[1:]) if a.isalnum()}
+        super().__init__("".join(sorted(set(SIGNS) - joined)), max_words=max_words)
 
     def agenda(self, word: str) -> list[int]:
         """The ids of one word of normalized text."""
@@ -78,10 +81,12 @@ class PieceEncoder(WordStore):
 
     def new_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = list(map(self.agenda, words))
-        # The library puts a space before each text itself.
-        for word, own, theirs in zip(words, found, self.model.encode([w[1:].replace(SPACE, " ") for w in words],
-                                                                     num_threads=1)):
-            if own != theirs:
+        # The library puts a space before each text itself.  What follows a
+        # letter has none, so it is tried after a line break, which joins nothing.
+        begins = [word.startswith(SPACE) for word in words]
+        tried = [w[1:].replace(SPACE, " ") if b else "\n" + w for w, b in zip(words, begins)]
+        for word, own, theirs, begin in zip(words, found, self.model.encode(tried, num_threads=1), begins):
+            if own != (theirs if begin else theirs[2:]):
                 raise ValueError(f"encoding differs from the library's for {word!r}")
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
@@ -91,9 +96,7 @@ class PieceEncoder(WordStore):
         plain = pc.replace_substring(pa.array(self.model.normalize(texts), pa.large_string()), SPACE, " " + SPACE)
         while pc.any(pc.match_substring(plain, f"{SPACE} {SPACE}")).as_py():  # several spaces in a row
             plain = pc.replace_substring(plain, f"{SPACE} {SPACE}", SPACE * 2)
-        split = pc.split_pattern(plain, " ")
-        ids, lengths = self.gather(self.places(split.flatten()))
-        return ids, per_list(lengths, split)
+        return self.text_ids(pc.split_pattern(plain, " "))
 
 
 @lru_cache(maxsize=1)

@@ -76,7 +76,8 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(majority(hashes, counts).view(np.int64))], ["doc_id", "fp"])
 
-    return docs.select("doc_id", "text").mapInArrow(mapped(step), "doc_id long, fp long")
+    # A text takes many times its size here, hence smaller slices.
+    return docs.select("doc_id", "text").mapInArrow(mapped(step, limit=1 << 20), "doc_id long, fp long")
 
 
 def flips(low: int, high: int, bits: int) -> np.ndarray:

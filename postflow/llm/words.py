@@ -10,8 +10,9 @@ ids of a text are gathered from those of its words.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from postflow.llm.arrow import ranges, starts_of
 
-# Words kept by a worker; beyond it the store starts anew.
-MAX_WORDS = 800_000
+# Words kept by a worker; beyond it the later half goes, as common words come early.
+MAX_WORDS = 400_000
 # Closing punctuation: printable ASCII signs but the apostrophe, which can join letters.
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Words of lower-case Latin-1 letters, which no normalizer or splitting rule changes.
@@ -32,17 +33,23 @@ PROBES = ["plain words für été ærø ßÿ",
 
 
 class WordStore:
-    """Remembers the ids of words that a worker has met, up to ``max_words``."""
+    """Remembers the ids of words that a worker has met, about ``max_words``.
 
-    def __init__(self, max_words: int = MAX_WORDS):
-        self.max_words = max_words
+    Closing ``signs`` are parted from the letters before them, so a word has the
+    same entry whatever follows it.  Words that hold one of the ``whole`` strings
+    stay as they are."""
+
+    def __init__(self, signs: str, whole: Sequence[str] = (), lower: bool = False, max_words: int = MAX_WORDS):
+        self.signs, self.whole, self.lower, self.max_words = signs, whole, lower, max_words
         self.clear()
 
-    def clear(self) -> None:
-        self.place: dict[str, int] = {}
-        self.pool = np.empty(0, np.int32)
-        self.length = np.empty(0, np.int64)
-        self.start = np.empty(0, np.int64)
+    def clear(self, keep: int = 0) -> None:
+        """Forget all but the first ``keep`` words."""
+        known = self.place.items() if keep else ()
+        self.place: dict[str, int] = dict(islice(known, keep))
+        self.start = self.start[:keep] if keep else np.empty(0, np.int64)
+        self.length = self.length[:keep] if keep else np.empty(0, np.int64)
+        self.pool = self.pool[:self.start[-1] + self.length[-1]].copy() if keep else np.empty(0, np.int32)
 
     def new_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of unknown words end to end, and the number of ids of each."""
@@ -53,7 +60,7 @@ class WordStore:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)  # faster than a list of scalars
         if len(self.place) + len(distinct) > self.max_words:
-            self.clear()
+            self.clear(min(len(self.place), self.max_words // 2))
         known = len(self.place)
         found = np.fromiter(map(self.place.get, distinct, repeat(-1)), np.int64, len(distinct))
         unknown = np.flatnonzero(found < 0)
@@ -72,6 +79,33 @@ class WordStore:
         lengths = self.length[place]
         return self.pool[ranges(self.start[place], lengths)], lengths
 
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words end to end, and the number of ids of each."""
+        plain = pc.ascii_lower(words) if self.lower else words
+        stems = pc.ascii_rtrim(plain, characters=self.signs)
+        kept = pc.invert(pc.match_substring_regex(stems, r"[\pL\pN]$"))
+        for part in self.whole:
+            kept = pc.or_(kept, pc.match_substring(plain, part))
+        stems = pc.if_else(kept, words, stems)
+        # What follows the stem; only trimmed words have any.
+        ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+        cut = ends[:-1] + np.asarray(pc.binary_length(stems))
+        tails = strings(np.frombuffer(words.buffers()[2] or b"", np.uint8)[ranges(cut, ends[1:] - cut)], ends[1:] - cut)
+        place = self.places(pa.concat_arrays([stems, tails]))
+        ids, lengths = self.gather(place.reshape(2, -1).T.ravel())  # each stem, then its tail
+        return ids, lengths.reshape(-1, 2).sum(axis=1)
+
+    def text_ids(self, split: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the number of ids of each text,
+        for texts given as lists of words."""
+        coded = split.flatten().dictionary_encode()
+        pool, sizes = self.word_ids(coded.dictionary)
+        word = np.asarray(coded.indices)
+        lengths = sizes[word]
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        ends = np.asarray(split.offsets, dtype=np.int64)
+        return pool[ranges(starts_of(sizes)[word], lengths)], np.diff(total[ends - ends[0]])
+
 
 def strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Cut UTF-8 bytes into strings of these sizes."""
@@ -79,25 +113,18 @@ def strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data)))
 
 
-def per_list(lengths: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Sum the lengths of all members of each list."""
-    total = np.concatenate([[0], np.cumsum(lengths)])
-    ends = np.asarray(lists.offsets, dtype=np.int64)
-    return np.diff(total[ends - ends[0]])
-
-
 class WordTokenizer(WordStore):
     """ids of whole texts, equal to ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
     def __init__(self, path: str, max_words: int = MAX_WORDS):
-        super().__init__(max_words)
         self.model = Tokenizer.from_file(path)
+        # The strings of added tokens are found before a text is split or lowered.
+        added = [t.content.lower() for t in self.model.get_added_tokens_decoder().values()]
+        super().__init__(SIGNS, added, lower=True, max_words=max_words)
         # The same without steps that leave a plain word as it is.
         self.merges = Tokenizer.from_file(path)
         self.merges.normalizer = normalizers.Sequence([])
         self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        # The strings of added tokens are found before a text is split or lowered.
-        self.added = [t.content.lower() for t in self.model.get_added_tokens_decoder().values()]
         for probe in PROBES:
             whole = self.model.encode(probe, add_special_tokens=False).ids
             if WordTokenizer.encode(self, pa.array([probe]))[0].tolist() != whole:
@@ -118,31 +145,9 @@ class WordTokenizer(WordStore):
         starts[order] = starts_of(counts[order])
         return np.concatenate(ids)[ranges(starts, counts)], counts
 
-    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of distinct words end to end, and the number of ids of each."""
-        plain = pc.ascii_lower(words)
-        stems = pc.ascii_rtrim(plain, characters=SIGNS)
-        parted = pc.match_substring_regex(stems, r"[\pL\pN]$")
-        whole = pc.invert(parted)
-        for token in self.added:
-            whole = pc.or_(whole, pc.match_substring(plain, token))
-        stems = pc.if_else(whole, words, stems)
-        # What follows the stem; only trimmed words have any.
-        ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
-        cut = ends[:-1] + np.asarray(pc.binary_length(stems))
-        tails = strings(np.frombuffer(words.buffers()[2] or b"", np.uint8)[ranges(cut, ends[1:] - cut)], ends[1:] - cut)
-        place = self.places(pa.concat_arrays([stems, tails]))
-        ids, lengths = self.gather(place.reshape(2, -1).T.ravel())  # each stem, then its tail
-        return ids, lengths.reshape(-1, 2).sum(axis=1)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each text."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
-        coded = split.flatten().dictionary_encode()
-        pool, sizes = self._word_ids(coded.dictionary)
-        word = np.asarray(coded.indices)
-        lengths = sizes[word]
-        return pool[ranges(starts_of(sizes)[word], lengths)], per_list(lengths, split)
+        return self.text_ids(pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string())))
 
 
 @lru_cache(maxsize=2)
