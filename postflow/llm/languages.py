@@ -156,7 +156,7 @@ def fit(docs: DataFrame, test: Callable[[Column], Column] = held_out) -> Languag
                        & F.length("text").between(1, MAX_CHARS))
     drawn = (some.groupBy("lang", F.pmod(order, F.lit(TRAIN_DOCUMENTS)).alias("bucket"))
              .agg(F.min_by("doc_id", order).alias("doc_id")))
-    rows = some.join(drawn, ["lang", "doc_id"]).select("lang", "text", "bucket").orderBy("lang", "bucket")
+    rows = some.join(F.broadcast(drawn), ["lang", "doc_id"]).select("lang", "text", "bucket").orderBy("lang", "bucket")
     labelled: dict[str, str] = {}
     for row in rows.toLocalIterator():
         so_far = labelled.get(row.lang, "")

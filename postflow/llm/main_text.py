@@ -160,7 +160,7 @@ def fitted(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Weights:
     order = F.xxhash64("page_id")
     drawn = (some.groupBy(F.pmod(order, F.lit(sample_pages)).alias("bucket"))
              .agg(F.min_by("page_id", order).alias("page_id")))
-    return fit([r.html for r in some.join(drawn, "page_id").select("html").toLocalIterator()])
+    return fit([r.html for r in some.join(F.broadcast(drawn), "page_id").select("html").toLocalIterator()])
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:

@@ -185,7 +185,7 @@ def fitted(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Field:
     order = F.xxhash64("doc_id")
     rows = (some.groupBy(F.pmod(order, F.lit(sample_documents)).alias("bucket"))
             .agg(F.min_by("doc_id", order).alias("doc_id")))
-    return fit([r.text for r in some.join(rows, "doc_id").select("text").toLocalIterator()])
+    return fit([r.text for r in some.join(F.broadcast(rows), "doc_id").select("text").toLocalIterator()])
 
 
 def personal_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:

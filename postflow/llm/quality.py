@@ -127,7 +127,7 @@ def quality_rules(docs: DataFrame, host: str = "source", max_line_documents: int
     A missing text has no words.  Documents without a host count as one host."""
     rows = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    stats = materialize(rows.mapInArrow(mapped(text_statistics), STATS), "quality")
+    stats = materialize(rows.mapInArrow(mapped(text_statistics, limit=4 << 20), STATS), "quality")
     lines = stats.select("doc_id", "host", "family", F.explode("lines").alias("line")).select(
         "doc_id", "host", "family", "line.*")
     common = (lines.groupBy("host", "hash", "family").agg(F.lit(1).alias("one"))

@@ -121,7 +121,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
             yield batch.append_column("offset", pa.array(before + starts_of(counts)))
             before += int(counts.sum())
 
-    (tokens.mapInArrow(mapped(code, "ids"), CODED)
+    (tokens.mapInArrow(mapped(code, "ids", 2 << 20), CODED)
      .repartitionById(len(edges) + 1, F.col("part")).sortWithinPartitions("doc_id")
      .mapInArrow(number, f"{CODED}, offset long").write.parquet(f"{path}/blocks"))
     totals = (spark.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("n"))
@@ -150,7 +150,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.parquet(f"{path}/blocks").join(spark.read.parquet(f"{path}/parts"), "part")
     return (blocks.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens",
                           "bits", "checkpoints")
-            .mapInArrow(mapped(decode, "bits"), "doc_id long, start long, n_tokens long, ids binary"))
+            .mapInArrow(mapped(decode, "bits", 1 << 20), "doc_id long, start long, n_tokens long, ids binary"))
 
 
 def document_token_files(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
