@@ -82,9 +82,11 @@ class PieceEncoder(WordStore):
     def new_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = list(map(self.agenda, words))
         # The library puts a space before each text itself.  What follows a
-        # letter has none, so it is tried after a line break, which joins nothing.
-        begins = [word.startswith(SPACE) for word in words]
-        tried = [w[1:].replace(SPACE, " ") if b else "\n" + w for w, b in zip(words, begins)]
+        # letter has none, so it is tried after a line break, which joins nothing;
+        # so is a lone space, as the library gives an empty text no ids.
+        begins = [len(w) > 1 and w.startswith(SPACE) for w in words]
+        tried = [w[1:] if b else "\n" + w for w, b in zip(words, begins)]
+        tried = [t.replace(SPACE, " ") for t in tried]
         for word, own, theirs, begin in zip(words, found, self.model.encode(tried, num_threads=1), begins):
             if own != (theirs if begin else theirs[2:]):
                 raise ValueError(f"encoding differs from the library's for {word!r}")

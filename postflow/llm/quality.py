@@ -10,7 +10,9 @@ more than ``MAX_LINE_DOCUMENTS`` is boilerplate and is removed; a document
 left with under ``MIN_LEFT`` percent of its words is depleted and rejected.  Copies of a
 document say nothing about boilerplate, as every line of theirs repeats.  So
 documents that share their family, the smallest hash among their word pairs,
-count once: near copies keep it unless the change hits that very pair.
+count once: near copies keep it unless the change hits that very pair.  Where
+that pair lies in the shared line itself, other documents count once as well,
+which errs on the side of keeping a line.
 
 Only hashes and counts leave the texts.  They are combined before each
 shuffle, so a line that stands in a third of all documents costs one row for
