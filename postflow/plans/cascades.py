@@ -29,6 +29,12 @@ def backfill_originals(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.backfill_originals(tables.statuses(spark, data_dir, embedded=None))
 
 
+def post_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All known posts in one table, embedded copies standing in for originals
+    that never arrived."""
+    return store.post_store(tables.statuses(spark, data_dir, embedded=None))
+
+
 def deduplicated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated arrivals of a post collapsed to the first."""
     return store.deduplicated_posts(tables.statuses(spark, data_dir))

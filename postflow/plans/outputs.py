@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from postflow import tables
 from postflow.operators import cascades, segments, signals, store
 from postflow.plans import audience, words
-from postflow.session import materialize
+from postflow.session import materialize, scratch_path
+from postflow.streaming.runner import latest_version, versions, write_version
 
 DAY = "day"
+PROGRESS_SCHEMA = "mid string, segmented_until timestamp"
 
 
 def _write(df: DataFrame, path: str, by_day: str | None = None,
@@ -39,7 +41,7 @@ def _write(df: DataFrame, path: str, by_day: str | None = None,
 
 
 def run_cascades(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
-    """Post store, backfilled originals, repost edges, ancestor pairs, hourly
+    """Post store with backfilled originals, repost edges, ancestor pairs, hourly
     repost series, per-batch update signals and close signals.
 
     The ancestor pairs are written first and read back, so the series and
@@ -47,8 +49,7 @@ def run_cascades(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]
     feed = tables.statuses(spark, data_dir, embedded=None)
     progress = tables.seg_progress(spark, data_dir)
     paths = {
-        "posts": _write(store.current_posts(feed), f"{out}/posts"),
-        "backfill": _write(store.backfill_originals(feed), f"{out}/backfill"),
+        "posts": _write(store.post_store(feed), f"{out}/posts"),
     }
     edges = cascades.repost_edges(feed)
     paths["edges"] = _write(edges, f"{out}/edges")
@@ -93,20 +94,36 @@ def run_event_topics(spark: SparkSession, data_dir: str, out: str) -> dict[str,
                              by_day="hour")}
 
 
-def run_segmentation(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
-    """Segments delivered for every signalled series, and the saved progress
-    table: advanced rows for signalled series, the old rows for the rest."""
+def run_segmentation(spark: SparkSession, data_dir: str, out: str,
+                     upto_seq: int | None = None) -> dict[str, str]:
+    """Deliver the segments of all signals since the last run, and save progress.
+
+    Each run adds a folder named for its last signal to ``segments`` and
+    ``progress``; earlier runs stay as they are, and a run repeated after a
+    failure replaces its own.  The first run starts from the folder's saved
+    progress.  ``upto_seq`` ends a run before the last signal."""
+    signals = tables.curve_signals(spark, data_dir)
+    if upto_seq is not None:
+        signals = signals.filter(F.col("seq") <= upto_seq)
+    paths = {"segments": f"{out}/segments", "progress": f"{out}/progress"}
+    last = signals.agg(F.max("seq")).first()[0]
+    if last is None:
+        return paths
+    before = latest_version(spark, paths["progress"], last, PROGRESS_SCHEMA)
+    earlier = [v for v in versions(spark, paths["progress"]) if v < last]
+    old = before if earlier else tables.seg_progress(spark, data_dir).select("mid", "segmented_until")
+    new = signals.filter(F.col("seq") > max(earlier)) if earlier else signals
     # Written once: both the segments and the progress are read from it.
-    done = materialize(segments.signalled_segments(tables.repost_curves(spark, data_dir),
-                                                   tables.curve_signals(spark, data_dir),
-                                                   tables.seg_progress(spark, data_dir)),
-                       "segmentation")
-    delivered = segments.explode_segments(done, F.col("segs"), ["mid"])
-    old = tables.seg_progress(spark, data_dir)
+    done = materialize(segments.deliveries(tables.repost_curves(spark, data_dir), new, old), "segmentation")
+    write_version(segments.explode_deliveries(done), paths["segments"], last)
     advanced = done.select("mid", "segmented_until")
-    progress = old.join(advanced.select("mid"), "mid", "left_anti").unionByName(advanced)
-    return {
-        "segments": _write(delivered, f"{out}/segments", by_day="start_hour"),
-        "progress": _write(progress, f"{out}/progress"),
-    }
+    write_version(old.join(advanced.select("mid"), "mid", "left_anti").unionByName(advanced),
+                  paths["progress"], last)
+    return paths
+
 
+def segment_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of delivered segments, each with the seq of its signal, after a
+    run over all signals of a folder."""
+    paths = run_segmentation(spark, data_dir, scratch_path(spark, "deliveries"))
+    return spark.read.parquet(paths["segments"]).drop("version")

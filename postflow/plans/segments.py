@@ -61,22 +61,20 @@ def segments_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments_closed(spark, data_dir).drop("final")
 
 
-def _signalled(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(mid, segmented_until) advanced for every signalled series, up to its
+    largest signal hour and flushed if its latest signal closes it."""
     return seg.signalled_segments(tables.repost_curves(spark, data_dir),
                                   tables.curve_signals(spark, data_dir),
-                                  tables.seg_progress(spark, data_dir))
-
-
-def segment_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(mid, segmented_until) advanced for every signalled series."""
-    return _signalled(spark, data_dir).select("mid", "segmented_until")
+                                  tables.seg_progress(spark, data_dir)).select("mid", "segmented_until")
 
 
 def series_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments produced for every signalled series from its saved progress
-    (flushed when the latest signal closes it), with the new progress."""
-    done = _signalled(spark, data_dir)
-    return seg.explode_segments(done, F.col("segs"), ["mid", "segmented_until"])
+    """Segments that the update signals deliver one by one, each series resumed
+    from its saved progress and flushed at every close."""
+    return seg.explode_deliveries(seg.deliveries(tables.repost_curves(spark, data_dir),
+                                                 tables.curve_signals(spark, data_dir),
+                                                 tables.seg_progress(spark, data_dir))).drop("seq")
 
 
 SERIES_BOUNDS_SQL = """

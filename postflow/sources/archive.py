@@ -6,8 +6,8 @@ included) whose fields have the wire types of :data:`WIRE_SCHEMA`, and whose
 ``created_at`` values are null, absent, in the platform form
 ``Mon Mar 04 08:10:00 +0800 2024`` or ISO 8601 with an offset.  Everything
 else, empty lines included, is rejected and kept aside with its path and
-line number.  Decoding is one ``from_json`` over the fixed schema, so it runs
-inside the JVM and scales with the number of lines.
+line number.  Each line is parsed once, strictly, to a variant value inside the
+JVM; the types that its fields really have are checked before they are read.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pyspark.sql.window import Window
 
 log = logging.getLogger(__name__)
 
-CORRUPT = "_corrupt_record"
-
 _SOURCE = T.StructType([T.StructField("name", T.StringType())])
 _USER = T.StructType([
     T.StructField("verified", T.BooleanType()),
@@ -40,13 +38,12 @@ _EMBEDDED = T.StructType([
 ])
 # The wire form of one post.  created_at stays a string here and is parsed
 # below, because two layouts are allowed.
-WIRE_SCHEMA = T.StructType(_EMBEDDED.fields + [
-    T.StructField("retweeted_status", _EMBEDDED),
-    T.StructField(CORRUPT, T.StringType()),
-])
+WIRE_SCHEMA = T.StructType(_EMBEDDED.fields + [T.StructField("retweeted_status", _EMBEDDED)])
+# How the parser names the JSON types that stand for each field type.
+_JSON_TYPES = {T.StringType: "STRING", T.LongType: "BIGINT", T.BooleanType: "BOOLEAN", T.StructType: "OBJECT<"}
 
 # The platform layout, e.g. "Mon Mar 04 08:10:00 +0800 2024".
-PLATFORM_TIME = r"\A[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}\z"
+PLATFORM_TIME = r"\A(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}\z"
 PLATFORM_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 # ISO 8601 with a required offset, e.g. "2024-03-04T00:10:00Z" or "...+08:00".
 ISO_TIME = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
@@ -90,29 +87,45 @@ def _time_ok(raw: Column, parsed: Column) -> Column:
     return raw.isNull() | parsed.isNotNull()
 
 
+def _typed(value: Column, path: str, schema: T.StructType) -> Column:
+    """Whether every field of ``schema`` below ``path`` is absent, null or of its type."""
+    ok = F.lit(True)
+    for field in schema.fields:
+        at = f"{path}.{field.name}"
+        kind = F.schema_of_variant(F.try_variant_get(value, at, "variant"))
+        wanted = _JSON_TYPES[type(field.dataType)]
+        ok = ok & (kind.isNull() | (kind == "VOID") | kind.startswith(wanted))
+        if isinstance(field.dataType, T.StructType):
+            ok = ok & _typed(value, at, field.dataType)
+    return ok
+
+
 def decode(lines: DataFrame) -> DataFrame:
     """Decode lines into wire structs, with an ``accepted`` flag.
 
     Output keeps every input column plus ``post`` (the decoded struct, its
     times parsed to UTC timestamps) and ``accepted``.
     """
-    body = F.regexp_replace(F.col("line"), r"\A\x{FEFF}", "")
-    trimmed = F.regexp_replace(body, rf"\A{_JSON_WS}|{_JSON_WS}\z", "")
-    parsed = lines.withColumn(
-        "_w", F.from_json(body, WIRE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT}))
+    # The parser stops after one value.  Inside an array, whatever else the
+    # line holds is an error or a second element.
+    body = F.concat(F.lit("["), F.regexp_replace(F.col("line"), r"\A\x{FEFF}", ""), F.lit("]"))
+    parsed = lines.withColumn("_v", F.try_parse_json(body))
+    v = F.col("_v")
+    one = F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith(_JSON_TYPES[T.StructType]) \
+        & F.try_variant_get(v, "$[1]", "variant").isNull()
+    parsed = parsed.select(*lines.columns, F.inline(F.array(F.struct(
+        F.try_variant_get(v, "$[0]", WIRE_SCHEMA.simpleString()).alias("_w"),
+        (one & _typed(v, "$[0]", WIRE_SCHEMA)).alias("_ok")))))
     w = F.col("_w")
     rs = w["retweeted_status"]
     created = _parse_time(w["created_at"])
     rs_created = _parse_time(rs["created_at"])
-    accepted = (w.isNotNull() & w[CORRUPT].isNull()
-                & trimmed.startswith("{") & trimmed.endswith("}")
-                & _time_ok(w["created_at"], created)
+    accepted = (F.col("_ok") & _time_ok(w["created_at"], created)
                 & _time_ok(rs["created_at"], rs_created))
     post = w.withField("created_at", created) \
         .withField("retweeted_status",
                    F.when(rs.isNull(), F.lit(None))
-                   .otherwise(rs.withField("created_at", rs_created))) \
-        .dropFields(CORRUPT)
+                   .otherwise(rs.withField("created_at", rs_created)))
     # The pair is emitted by a generator: Catalyst pushes a filter on a
     # projected column below the projection, copying the JSON parse into
     # it, so filtering on ``accepted`` would parse every line twice.
@@ -180,13 +193,13 @@ def publish_posts(posts: DataFrame, path: str, topic: str = "retweet") -> None:
     """
     message = F.to_json(F.struct(*[c for c in posts.columns if c not in ("topic",)]))
     (posts.select(F.lit(topic).alias("topic"), message.alias("value"))
-     .write.mode("append").partitionBy("topic").text(path))
+     .write.mode("overwrite").partitionBy("topic").text(path))
 
 
 def replay_archive(spark: SparkSession, archive_dir: str, out_dir: str,
                    rejects_dir: str) -> dict[str, int]:
     """The batch loader: read the archive, publish accepted posts, set the
-    rejected lines aside and report both counts."""
+    rejected lines aside and report both counts.  A rerun replaces its output."""
     lines = read_archive(spark, archive_dir)
     decoded = decode(lines).persist()
     try:
@@ -194,7 +207,7 @@ def replay_archive(spark: SparkSession, archive_dir: str, out_dir: str,
             "path", "line_no", *flat_fields(F.col("post")))
         publish_posts(accepted, out_dir)
         decoded.filter(~F.col("accepted")).select("path", "line_no", "line") \
-            .write.mode("append").parquet(rejects_dir)
+            .write.mode("overwrite").parquet(rejects_dir)
         row = decoded.agg(F.count_if(F.col("accepted")).alias("loaded"),
                           F.count_if(~F.col("accepted")).alias("rejected")).first()
     finally:

@@ -93,6 +93,12 @@ def test_hand_cases(spark):
                                "path string, line_no long, line string")
     ok = {r.line_no for r in archive.parse_posts(df).collect()}
     assert ok == {1, 2, 6, 7, 10, 11}
+    wrong = ['{"id":1,"mid":123}', '{"mid":["a"]}', '{"text":{"a":1}}', '{"text":true}', '{"source":{"name":5}}',
+             '{"retweeted_status":{"mid":7}}', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1} trailing }',
+             "{'id':1}", '{"id":1.0}', '[{"id":1}]', '{"user":{"verified":"true"}}',
+             '{"created_at":"Xxx Mar 04 08:10:00 +0800 2024"}']
+    bad = spark.createDataFrame([("f", i, s) for i, s in enumerate(wrong)], df.schema)
+    assert archive.parse_posts(bad).count() == 0 and archive.rejected_lines(bad).count() == len(wrong)
     times = {r.created_at for r in archive.parse_posts(df).collect() if r.created_at}
     assert times == {dt.datetime(2024, 3, 4, 0, 10)}
 
@@ -108,3 +114,14 @@ def test_read_archive_numbers_lines(spark, tmp_path):
                    ("b.jsonl", 2, "{oops\r")]
     # The text reader drops the byte-order mark itself.
     assert got[4] in [("b.jsonl", 1, '{"mid":"4"}\r'), ("b.jsonl", 1, '﻿{"mid":"4"}\r')]
+
+
+def test_replay_archive_can_run_again(spark, tmp_path):
+    # Made-up archive with one broken line.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.jsonl").write_text('{"mid":"1"}\n{oops\n{"mid":"2"}\n')
+    for _ in range(2):
+        report = archive.replay_archive(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "bad"))
+        assert report == {"loaded": 2, "rejected": 1}
+        assert spark.read.text(str(tmp_path / "out")).count() == 2
+        assert spark.read.parquet(str(tmp_path / "bad")).count() == 1

@@ -18,8 +18,13 @@ def same(spark, path, df):
 def test_run_cascades(spark, tmp_path):
     folder = sf_dir()
     paths = outputs.run_cascades(spark, folder, str(tmp_path))
-    same(spark, paths["posts"], cascades.current_posts(spark, folder))
-    same(spark, paths["backfill"], cascades.backfill_originals(spark, folder))
+    same(spark, paths["posts"], cascades.post_store(spark, folder))
+    stored = spark.read.parquet(paths["posts"])
+    arrived = cascades.current_posts(spark, folder)
+    assert rows_of(stored.filter("not backfilled").select(arrived.columns)) == rows_of(arrived)
+    copies = cascades.backfill_originals(spark, folder)
+    assert rows_of(stored.filter("backfilled").select("mid", "text", "seq")) == rows_of(
+        copies.select("mid", "text", "from_seq"))
     same(spark, paths["edges"], cascades.repost_edges(spark, folder))
     same(spark, paths["ancestors"], cascades.repost_ancestors(spark, folder))
     same(spark, paths["series"], cascades.cascade_counts(spark, folder))
@@ -41,22 +46,24 @@ def test_run_counters(spark, tmp_path):
     same(spark, paths["topics"], words.event_topics(spark, folder))
 
 
-def test_run_segmentation(spark, tmp_path):
+def test_segmentation_runs_continue_each_other(spark, tmp_path):
     folder = sf_dir()
-    paths = outputs.run_segmentation(spark, folder, str(tmp_path))
-    advanced = segments.segment_progress(spark, folder)
-    saved = spark.read.parquet(paths["progress"])
-    # Signalled series carry their advanced mark; the others keep the old one.
-    got = {r.mid: r.segmented_until for r in saved.collect()}
-    for r in advanced.collect():
-        assert got[r.mid] == r.segmented_until
-    old = tables.seg_progress(spark, folder)
-    untouched = old.join(advanced.select("mid"), "mid", "left_anti")
-    assert all(got[r.mid] == r.segmented_until for r in untouched.collect())
-    assert saved.count() == old.select("mid").unionByName(advanced.select("mid")).distinct().count()
-    delivered = spark.read.parquet(paths["segments"])
-    want = segments.series_segmentation(spark, folder)
-    assert rows_of(delivered.select("mid", "start_hour", "start_count", "end_hour", "end_count",
-                                    "final")) == rows_of(want.select(
-        "mid", "start_hour", "start_count", "end_hour", "end_count", "final"))
-    assert delivered.filter(F.col("end_hour") < F.col("start_hour")).isEmpty()
+    seqs = sorted(r.seq for r in tables.curve_signals(spark, folder).select("seq").collect())
+    want = rows_of(segments.series_segmentation(spark, folder))
+    assert sum(want.values()) > 0
+    whole = outputs.run_segmentation(spark, folder, str(tmp_path / "whole"))
+    in_one = rows_of(spark.read.parquet(whole["segments"]).drop("version"))
+    out = str(tmp_path / "cut")
+    for at in (len(seqs) // 5, len(seqs) // 2, len(seqs) // 2, len(seqs) - 1):  # one run is repeated
+        cut = outputs.run_segmentation(spark, folder, out, upto_seq=seqs[at])
+    assert rows_of(spark.read.parquet(cut["segments"]).drop("version")) == in_one
+    assert rows_of(spark.read.parquet(whole["segments"]).drop("version", "seq")) == want
+    last = f"{{}}/version={seqs[-1]}"
+    assert rows_of(spark.read.parquet(last.format(cut["progress"]))) == rows_of(
+        spark.read.parquet(last.format(whole["progress"])))
+    # Series without a signal keep their mark, and no mark goes back.
+    old = {r.mid: r.segmented_until for r in tables.seg_progress(spark, folder).collect()}
+    new = {r.mid: r.segmented_until for r in spark.read.parquet(last.format(whole["progress"])).collect()}
+    signalled = {r.mid for r in tables.curve_signals(spark, folder).select("mid").collect()}
+    assert set(new) == set(old) | signalled
+    assert all(new[m] == t if m not in signalled else new[m] >= t for m, t in old.items())

@@ -16,8 +16,8 @@ def physical_plan(df, capsys, mode: str = "simple") -> str:
     (words.word_post_counts, "regexp_extract_all("),
     (words.word_statistics, "regexp_extract_all("),
     (words.keyword_bursts, "regexp_extract_all("),
-    (archive.archive_replay, "from_json("),
-    (archive.parse_posts, "from_json("),
+    (archive.archive_replay, "parseJson("),
+    (archive.parse_posts, "parseJson("),
     (audience.hourly_moods, "ArrowEvalPython"),
     (audience.audience_profile, "ArrowEvalPython"),
     (audience.post_moods, "ArrowEvalPython"),
