@@ -8,6 +8,8 @@ lost executor costs no more than part of one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,29 +19,35 @@ from postflow.llm.personal_data import fitted, mask_personal_data
 from postflow.llm.quality import quality_rules
 from postflow.llm.simhash import near_copies
 from postflow.llm.tables import DOCUMENTS, tokenizer_file
-from postflow.session import materialize
+from postflow.session import materialize, scratch_path, scratch_removed
 from postflow.tables import load
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the doc_ids of ``dropped``.  Written first, a short list
-    is known to be short, and Spark needn't shuffle the texts to remove it."""
-    return docs.join(materialize(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def without(docs: DataFrame, dropped: Callable[[], DataFrame]) -> DataFrame:
+    """``docs`` but for the doc_ids of ``dropped()``.
+
+    They are written first: a short list is then known to be short, so Spark
+    needn't shuffle the texts to remove it, and what led to it can go."""
+    spark = docs.sparkSession
+    path = scratch_path(spark, "dropped")
+    with scratch_removed(spark):
+        dropped().select("doc_id").write.parquet(path)
+    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return without(docs, quality_rules(docs).filter("not kept"))
+    return without(docs, lambda: quality_rules(docs).filter("not kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the largest doc_id among documents of identical text."""
-    return without(docs, exact_copies(docs).filter("not kept"))
+    return without(docs, lambda: exact_copies(docs).filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of near copies."""
-    return without(docs, near_copies(docs).filter("doc_id != component_id"))
+    return without(docs, lambda: near_copies(docs).filter("doc_id != component_id"))
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
