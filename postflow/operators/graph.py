@@ -150,23 +150,23 @@ def small_components(edges: DataFrame, min_size: int, max_size: int,
     remainder of the graph."""
     keys = list(keys)
     cap = max_size + 1
-    pairs = (edges.select(*keys, F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-             .filter(F.col("a") != F.col("b")).distinct())
+    pairs = materialize(edges.select(*keys, F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+                        .filter(F.col("a") != F.col("b")).distinct())
     sym = pairs.select(*keys, F.col("a").alias("v"), F.col("b").alias("u")).unionByName(
         pairs.select(*keys, F.col("b").alias("v"), F.col("a").alias("u")))
-    degree = sym.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("deg"))
-    # Written once: both the vertex states and the search links read it.
-    with_deg = materialize(sym.join(
+    degree = materialize(sym.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("deg")))
+    few = degree.filter(F.col("deg") < max_size).select(*keys, "v")
+    # Hub words leave here: only the few neighbours of low-degree vertices are
+    # looked up and written, once for the vertex states and the search links.
+    with_deg = materialize(sym.join(few, [*keys, "v"], "left_semi").join(
         degree.select(*keys, F.col("v").alias("u"), F.col("deg").alias("deg_u")), [*keys, "u"]))
-    # Low-degree vertices, flagged when a neighbour has degree >= k.
+    # Low-degree vertices, flagged when a neighbour has degree >= k.  One with
+    # no other neighbours is settled and leaves the search.
     low = materialize(
-        with_deg.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("deg"),
-                                        F.max("deg_u").alias("nb_max"))
-        .filter(F.col("deg") < max_size)
-        .select(*keys, "v", F.array("v").alias("reach"),
-                (F.col("nb_max") >= max_size).alias("full")))
-    links = materialize(with_deg.filter(F.col("deg_u") < max_size).select(*keys, "v", "u")
-                        .join(low.select(*keys, "v"), [*keys, "v"], "left_semi"))
+        with_deg.groupBy(*keys, "v").agg(F.max("deg_u").alias("nb_max"), F.min("deg_u").alias("nb_min"))
+        .filter(F.col("nb_min") < max_size)
+        .select(*keys, "v", F.array("v").alias("reach"), (F.col("nb_max") >= max_size).alias("full")))
+    links = materialize(with_deg.filter(F.col("deg_u") < max_size).select(*keys, "v", "u"))
     state = low
     none = F.array().cast("array<string>")
     for _ in range(max_size):
@@ -186,15 +186,3 @@ def small_components(edges: DataFrame, min_size: int, max_size: int,
     return (small.select(*keys, F.col("reach")[0].alias("topic"),
                          F.size("reach").cast("long").alias("size"), F.col("reach").alias("words"))
             .dropDuplicates([*keys, "topic"]))
-
-
-def sized_components(comps: DataFrame, min_size: int, max_size: int) -> DataFrame:
-    """(hour, topic, size, words) for components of min_size..max_size words.
-
-    Sizes are counted first, so only small components are ever collected."""
-    sizes = comps.groupBy("hour", "component").agg(F.count(F.lit(1)).alias("size"))
-    small = sizes.filter(F.col("size").between(min_size, max_size))
-    return (comps.join(small, ["hour", "component"])
-            .groupBy("hour", "component")
-            .agg(F.first("size").alias("size"), F.sort_array(F.collect_list("word")).alias("words"))
-            .select("hour", F.col("component").alias("topic"), "size", "words"))

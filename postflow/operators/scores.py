@@ -55,9 +55,3 @@ def bursts(scores: DataFrame, threshold: float = 1.0, min_count: int = 1) -> Dat
     num, var = _num_var()
     t2 = F.lit(Decimal(repr(float(threshold))) ** 2)
     return scores.filter((num * num > t2 * var) & (F.col("n") >= min_count))
-
-
-def write_bursts(flagged: DataFrame, path: str) -> None:
-    """Append (word, zscore, hour) rows, partitioned by day."""
-    (flagged.select("word", "zscore", "hour", F.to_date("hour").alias("day"))
-     .write.mode("append").partitionBy("day").parquet(path))

@@ -12,15 +12,27 @@ readers of recent hours prune old files.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow import tables
 from postflow.operators import cascades, segments, signals, store
 from postflow.plans import audience, words
-from postflow.session import materialize, scratch_path
+from postflow.session import materialize, scratch_path, scratch_removed
 from postflow.streaming.runner import latest_version, versions, write_version
 
+
+def leaves_no_scratch(run):
+    """Removes the intermediate tables of a run once its outputs are written."""
+    @wraps(run)
+    def wrapped(spark: SparkSession, *args, **kwargs):
+        with scratch_removed(spark):
+            return run(spark, *args, **kwargs)
+    return wrapped
+
+
 DAY = "day"
 PROGRESS_SCHEMA = "mid string, segmented_until timestamp"
 
@@ -40,6 +52,7 @@ def _write(df: DataFrame, path: str, by_day: str | None = None,
     return path
 
 
+@leaves_no_scratch
 def run_cascades(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
     """Post store with backfilled originals, repost edges, ancestor pairs, hourly
     repost series, per-batch update signals and close signals.
@@ -67,6 +80,7 @@ def run_cascades(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]
     return paths
 
 
+@leaves_no_scratch
 def run_audience(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
     """Audience counters of every post and hour, one folder per dimension."""
     profile = audience.audience_profile(spark, data_dir)
@@ -74,6 +88,7 @@ def run_audience(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]
                                partition_by=("dimension",))}
 
 
+@leaves_no_scratch
 def run_word_statistics(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
     """Hourly word counts and, as a second table, the ingest volume."""
     return {
@@ -82,18 +97,21 @@ def run_word_statistics(spark: SparkSession, data_dir: str, out: str) -> dict[st
     }
 
 
+@leaves_no_scratch
 def run_keyword_bursts(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
     """The bursts table: (word, zscore, hour) of every flagged word-hour."""
     flagged = words.keyword_bursts(spark, data_dir).select("word", "zscore", "hour")
     return {"bursts": _write(flagged, f"{out}/bursts", by_day="hour")}
 
 
+@leaves_no_scratch
 def run_event_topics(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
     """Each hour's topics."""
     return {"topics": _write(words.event_topics(spark, data_dir), f"{out}/topics",
                              by_day="hour")}
 
 
+@leaves_no_scratch
 def run_segmentation(spark: SparkSession, data_dir: str, out: str,
                      upto_seq: int | None = None) -> dict[str, str]:
     """Deliver the segments of all signals since the last run, and save progress.

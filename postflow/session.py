@@ -2,13 +2,17 @@
 
 Iterative jobs (ancestor walks, connected components, topic rounds) write
 intermediate results under the cluster's checkpoint folder, which is read
-from the session (``spark.checkpoint.dir``).  The library never invents a
-machine-local folder; callers that run without one must set it.
+from the session (``spark.checkpoint.dir``).  Only a session on one machine may
+leave it unset.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,23 +48,44 @@ def build_session(master: str | None = None, app_name: str = "postflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints.
 
-    Taken from ``spark.checkpoint.dir``; when the session names none, a
-    folder inside the session's table warehouse (shared storage on a
-    cluster) is used and registered as the checkpoint folder."""
-    root = spark.sparkContext.getCheckpointDir()
+    Taken from ``spark.checkpoint.dir``.  A session on one machine may do
+    without and gets a temporary folder; on a cluster the setting is needed, as
+    executors don't share local folders."""
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            root = f"{warehouse.rstrip('/')}/_postflow_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="postflow-")
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
+# Scratch folders made by this process, oldest first.
+_made: list[str] = []
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
-    return f"{checkpoint_root(spark)}/postflow-{label}-{uuid.uuid4().hex[:12]}"
+    _made.append(f"{checkpoint_root(spark)}/postflow-{label}-{uuid.uuid4().hex[:12]}")
+    return _made[-1]
+
+
+@contextmanager
+def scratch_removed(spark: SparkSession) -> Iterator[None]:
+    """Removes, at its end, the scratch folders made within it.  For jobs that
+    write their results before they end."""
+    before = len(_made)
+    try:
+        yield
+    finally:
+        for name in _made[before:]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        del _made[before:]
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:

@@ -43,11 +43,3 @@ def dated(posts: DataFrame) -> DataFrame:
 
 def on_topic(posts: DataFrame, topic: str) -> DataFrame:
     return posts.filter(F.col("topic") == topic)
-
-
-def merge_streams(*posts: DataFrame) -> DataFrame:
-    """Bag union of several feeds (receivers or topics), no de-duplication."""
-    out = posts[0]
-    for other in posts[1:]:
-        out = out.unionByName(other)
-    return out

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Mood classes of the bundled term file, by 1-based line ranges (inclusive):
+# Mood classes of the term file, by 1-based line ranges (inclusive):
 # joy, sadness, anger, fear, surprise, disgust, other.
 MOOD_RANGES = [
     (1, 808, "快乐"),
@@ -46,8 +46,3 @@ def read_term_file(spark: SparkSession, path: str) -> DataFrame:
     whole = spark.read.text(path, wholetext=True)
     return whole.select(F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n"))) \
         .select((F.col("pos") + 1).cast("int").alias("line_no"), F.col("col").alias("term"))
-
-
-def stopword_set(stop_words: DataFrame) -> DataFrame:
-    """Distinct stop words, compared exactly (no trimming or case folding)."""
-    return stop_words.select("word").filter(F.col("word").isNotNull()).distinct()

@@ -1,8 +1,9 @@
 """Batch runs write tables that read back as the jobs' results."""
 
-from pyspark.sql import functions as F
+import os
 
 from postflow import tables
+from postflow.session import checkpoint_root
 from postflow.plans import audience, cascades, outputs, segments, words
 from tests.conftest import rows_of, sf_dir
 
@@ -67,3 +68,11 @@ def test_segmentation_runs_continue_each_other(spark, tmp_path):
     signalled = {r.mid for r in tables.curve_signals(spark, folder).select("mid").collect()}
     assert set(new) == set(old) | signalled
     assert all(new[m] == t if m not in signalled else new[m] >= t for m, t in old.items())
+
+
+def test_runs_leave_no_scratch(spark, tmp_path):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    outputs.run_cascades(spark, sf_dir(), str(tmp_path / "cascades"))
+    outputs.run_event_topics(spark, sf_dir(), str(tmp_path / "topics"))
+    assert set(os.listdir(root)) == before
