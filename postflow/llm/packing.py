@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm.arrow import mapped, ranges,
+from postflow.llm.arrow import mapped, ranges
 from postflow.llm.tables import documents, tokenizer_file
 from postflow.llm.words import with_end, word_tokenizer
 from postflow.session import materialize
