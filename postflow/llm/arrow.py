@@ -31,6 +31,8 @@ def mapped(step: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text
         for batch in batches:
             for part in slices(batch, column, limit):
                 yield step(part)
+        # Workers live on between tasks and would keep what this one needed.
+        pa.default_memory_pool().release_unused()
     return run
 
 

@@ -40,7 +40,7 @@ MAX_BITS = 3
 SEED = 42
 # Fingerprints of two flipped bits are spread over this many tasks in each bucket.
 SALTS = 4
-VARIANTS_AT_ONCE = 1 << 21
+VARIANTS_AT_ONCE = 1 << 18
 
 
 def shingle_hashes(text: bytes, words: int = SHINGLE_WORDS) -> list[int]:

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 from postflow.llm.arrow import ranges, starts_of
 
 # Words kept by a worker; beyond it the later half goes, as common words come early.
-MAX_WORDS = 800_000
+MAX_WORDS = 600_000
 # Closing punctuation: printable ASCII signs but the apostrophe, which can join letters.
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Words of lower-case Latin-1 letters, which no normalizer or splitting rule changes.
