@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes handled at once; a longer single text forms a piece of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str = "text",
