@@ -23,35 +23,34 @@ from postflow.session import materialize
 MAX_ROUNDS = 64
 
 
-def word_pairs(sets: DataFrame) -> DataFrame:
-    """(hour, src, dst) for each unordered pair of distinct words of a post,
-    src < dst.  ``sets`` holds sorted distinct word arrays."""
-    n = F.size("words")
-    return (posexplode_items(sets, "words", "i", "src", "hour", "words")
-            .select("hour", "src",
-                    F.explode(F.slice("words", F.col("i") + 2, n - F.col("i") - 1)).alias("dst")))
-
-
 def word_edges(sets: DataFrame) -> DataFrame:
-    """(hour, src, dst, weight): posts of the hour containing both words."""
-    return word_pairs(sets).groupBy("hour", "src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    """(hour, src, dst, weight): posts of the hour containing both words, for
+    each pair src < dst.  ``sets`` holds (hour, words, n): sorted distinct words
+    and the number of posts having them."""
+    size = F.size("words")
+    rest = F.slice("words", F.col("i") + 2, size - F.col("i") - 1)
+    pairs = posexplode_items(sets, "words", "i", "src", "hour", "words", "n") \
+        .select("hour", "src", F.explode(rest).alias("dst"), "n")
+    return pairs.groupBy("hour", "src", "dst").agg(F.sum("n").alias("weight"))
 
 
 def heavy_edges(sets: DataFrame, min_weight: int) -> DataFrame:
     """(hour, src, dst, weight) for the edges of weight >= min_weight only.
 
     Such an edge joins two words that each occur in at least min_weight
-    posts of the hour, so every post first drops its words used by fewer
+    posts of the hour, so every set first drops its words used by fewer
     posts; only pairs of the remaining words are formed.  Rare words, most
     of a long post's words, then cost one token row each instead of a row
-    per pair.  ``sets`` holds (seq, hour, words) with unique seq."""
+    per pair."""
     if min_weight <= 1:
         return word_edges(sets)
-    tokens = explode_items(sets, "words", "word", "seq", "hour")
-    common = (tokens.groupBy("hour", "word").agg(F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") >= min_weight).select("hour", "word"))
+    # The ids tell sets apart within one pass and are not kept.
+    tokens = explode_items(sets.withColumn("set_id", F.monotonically_increasing_id()),
+                           "words", "word", "set_id", "hour", "n")
+    common = (tokens.groupBy("hour", "word").agg(F.sum("n").alias("posts"))
+              .filter(F.col("posts") >= min_weight).select("hour", "word"))
     kept = (tokens.join(common, ["hour", "word"], "left_semi")
-            .groupBy("seq", "hour").agg(F.array_sort(F.collect_list("word")).alias("words"))
+            .groupBy("set_id", "hour", "n").agg(F.array_sort(F.collect_list("word")).alias("words"))
             .filter(F.size("words") > 1))
     return word_edges(kept).filter(F.col("weight") >= min_weight)
 
@@ -62,7 +61,7 @@ def star_edges(sets: DataFrame) -> DataFrame:
     The words of one post form a clique in the co-occurrence graph; for
     connectivity at weight >= 1 a star through the smallest word is
     equivalent, and it has one edge per word instead of one per pair.  A
-    link repeats once per post it comes from; the component operators drop
+    link repeats once per set it comes from; the component operators drop
     repeats in their first shuffle."""
     others = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
     # get() is null for a post without words, which has no links anyway.

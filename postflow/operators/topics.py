@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators.graph import small_components
+from postflow.operators.graph import heavy_edges, small_components, star_edges
 
 
 def extract_topics(spark: SparkSession, edges: DataFrame, rounds: int = 10,
@@ -49,6 +49,15 @@ def extract_topics(spark: SparkSession, edges: DataFrame, rounds: int = 10,
     return kept.select("hour", F.col("round").cast("int").alias("round"), "topic", "size", "words")
 
 
+def set_topics(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """Ten rounds of topics from the word sets (hour, words, n) of posts.
+
+    Round 0 needs only connectivity, one star per set; later rounds need
+    weights, but only of edges that clear round 1's bar of 2.  ``sets`` is read
+    for both, so give a stored table."""
+    return extract_topics(spark, heavy_edges(sets, 2), first_links=star_edges(sets))
+
+
 def burst_topics(topics: DataFrame, flagged: DataFrame) -> DataFrame:
     """Topics of hour h holding at least one word flagged in h, with those
     words (ascending)."""

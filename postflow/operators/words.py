@@ -7,17 +7,13 @@ not concentrate raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.arrays import explode_items
 from postflow.functions.time import hour_of
 from postflow.functions.tokens import words as split_words
 
-# Largest stop-word list applied as an inline array; a longer list is
-# removed by a join instead.
-MAX_INLINE_STOP_WORDS = 10_000
-
 
 def post_tokens(posts: DataFrame, tokenizer=split_words) -> DataFrame:
     """(seq, mid, hour, pos, word): every word occurrence, in text order."""
@@ -42,39 +38,44 @@ def ingest_volume(posts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def stop_list(stop_words: DataFrame,
-              max_inline: int = MAX_INLINE_STOP_WORDS) -> Column | DataFrame:
-    """The stop list for :func:`word_sets`: an inline array literal when it
-    holds at most ``max_inline`` distinct words (checked before anything is
-    collected), else the distinct word table, to be removed by a join."""
-    table = stop_words.select("word").filter(F.col("word").isNotNull()).distinct()
-    if table.limit(max_inline + 1).count() > max_inline:
-        return table
-    values = sorted(r["word"] for r in table.collect())
-    if not values:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(w) for w in values])
-
-
-def word_sets(posts: DataFrame, stop: Column | DataFrame, tokenizer=split_words) -> DataFrame:
-    """(seq, hour, words): each dated post's distinct words minus exact stop
-    words, sorted by code point.  A stop word removes only itself.
-
-    ``stop`` is an array column (see :func:`stop_list`) or a one-column
-    ``word`` table; with a table, the tokens are anti-joined with it (Spark
-    broadcasts it only if it passes its own size check) and regrouped per
-    post, and a post left with no words has no row."""
-    dated = posts.filter(F.col("created_at").isNotNull())
-    hour = hour_of(F.col("created_at")).alias("hour")
-    if isinstance(stop, Column):
-        ws = F.array_sort(F.array_except(tokenizer(F.col("text")), stop))
-        return dated.select("seq", hour, ws.alias("words"))
-    distinct = dated.select("seq", hour, F.array_distinct(tokenizer(F.col("text"))).alias("words"))
-    kept = explode_items(distinct, "words", "word", "seq", "hour").join(stop, "word", "left_anti")
-    return kept.groupBy("seq", "hour").agg(F.array_sort(F.collect_list("word")).alias("words"))
+def post_sets(posts: DataFrame, tokenizer=split_words) -> DataFrame:
+    """(hour, words, n): each dated post's distinct words, sorted by code point.
+    ``n`` is the number of posts that a row stands for, here always 1."""
+    return posts.filter(F.col("created_at").isNotNull()).select(
+        hour_of(F.col("created_at")).alias("hour"),
+        F.array_sort(F.array_distinct(tokenizer(F.col("text")))).alias("words"),
+        F.lit(1).cast("long").alias("n"))
+
+
+def merged_sets(sets: DataFrame) -> DataFrame:
+    """One row for all posts of an hour with the same words, as reposts of one
+    text have."""
+    return sets.groupBy("hour", "words").agg(F.sum("n").alias("n"))
+
+
+def drop_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``rows`` whose ``word`` is no stop word.  Spark broadcasts the list if it
+    is short enough."""
+    return rows.join(stop_words.select("word"), "word", "left_anti")
+
+
+def without_stop_words(sets: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``sets`` less exact stop words.  A stop word removes only itself; a set
+    left without words has no row."""
+    # The ids tell sets apart within this one pass and are not kept.
+    numbered = sets.withColumn("set_id", F.monotonically_increasing_id())
+    kept = drop_stop_words(explode_items(numbered, "words", "word", "set_id", "hour", "n"), stop_words)
+    return (kept.groupBy("set_id", "hour", "n")
+            .agg(F.array_sort(F.collect_list("word")).alias("words")).select("hour", "words", "n"))
+
+
+def word_sets(posts: DataFrame, stop_words: DataFrame, tokenizer=split_words) -> DataFrame:
+    """(hour, words, n): the word sets of an hour's dated posts without stop
+    words, and how many posts have each."""
+    return without_stop_words(merged_sets(post_sets(posts, tokenizer)), stop_words)
 
 
 def word_post_counts(sets: DataFrame) -> DataFrame:
     """(word, hour, n): document frequency, posts of the hour using the word."""
-    return (explode_items(sets, "words", "word", "hour")
-            .groupBy("word", "hour").agg(F.count(F.lit(1)).alias("n")))
+    return (explode_items(sets, "words", "word", "hour", "n")
+            .groupBy("word", "hour").agg(F.sum("n").alias("n")))

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from postflow import tables
 from postflow.functions.time import hour_of
 from postflow.operators import audience as aud
-from postflow.operators.moods import moods_column, post_moods as tag_post_moods
+from postflow.operators.moods import mood_tagger, post_moods as tag_post_moods
 from postflow.sources.feed import dated, flat_posts
 from postflow.sources.lexicon import lexicon_import as import_lexicon
 
@@ -45,8 +45,7 @@ def audience_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_moods(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = aud.spreaders(tables.statuses(spark, data_dir))
-    return rows.withColumn("moods", moods_column(spark, _lexicon(spark, data_dir), F.col("text")))
+    return mood_tagger(_lexicon(spark, data_dir))(aud.spreaders(tables.statuses(spark, data_dir)))
 
 
 def audience_mood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_moods(spark: SparkSession, data_dir: str) -> DataFrame:
     """(seq, mid, mood) for every message and every mood it carries."""
     posts = tables.statuses(spark, data_dir).select("seq", "mid", "text")
-    return tag_post_moods(spark, posts, _lexicon(spark, data_dir))
+    return tag_post_moods(posts, _lexicon(spark, data_dir))
 
 
 def hourly_moods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +68,7 @@ def hourly_moods(spark: SparkSession, data_dir: str) -> DataFrame:
     next to the hour's total."""
     posts = dated(flat_posts(tables.statuses(spark, data_dir))) \
         .select(hour_of(F.col("created_at")).alias("hour"), "text")
-    tagged = posts.withColumn("moods", moods_column(spark, _lexicon(spark, data_dir),
-                                                    F.col("text")))
+    tagged = mood_tagger(_lexicon(spark, data_dir))(posts)
     # One aggregation gives both the per-mood counts and the hour's total:
     # every post contributes a total cell (mood null) plus one cell per mood.
     cells = F.concat(F.array(F.lit(None).cast("string")), F.col("moods"))

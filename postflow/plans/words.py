@@ -31,13 +31,13 @@ def ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    stop = words.stop_list(tables.stop_words(spark, data_dir))
-    return words.word_sets(tables.statuses(spark, data_dir), stop)
+    return words.word_sets(tables.statuses(spark, data_dir), tables.stop_words(spark, data_dir))
 
 
 def word_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word, hour, n): posts per hour using the word, stop words removed."""
-    return words.word_post_counts(_sets(spark, data_dir))
+    counts = words.word_post_counts(words.post_sets(tables.statuses(spark, data_dir)))
+    return words.drop_stop_words(counts, tables.stop_words(spark, data_dir))
 
 
 def word_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,7 @@ def word_components(spark: SparkSession, data_dir: str, min_weight: int = 1) ->
     sets = _sets(spark, data_dir)
     if min_weight <= 1:
         return graph.components(graph.star_edges(sets))
-    edges = graph.word_edges(sets)
-    return graph.components(edges.filter(edges.weight >= min_weight))
+    return graph.components(graph.heavy_edges(sets, min_weight))
 
 
 def small_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +82,7 @@ def small_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds of topic extraction per hour."""
-    # Word sets are read twice (star links and heavy edges); tokenize once.
-    sets = materialize(_sets(spark, data_dir), "word-sets")
-    # Round 0 needs only connectivity (one star per post); later rounds need
-    # weights, but only of edges clearing round 1's bar of 2.
-    return topics.extract_topics(spark, graph.heavy_edges(sets, 2),
-                                 first_links=graph.star_edges(sets))
+    return topics.set_topics(spark, materialize(_sets(spark, data_dir), "word-sets"))
 
 
 def burst_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +90,7 @@ def burst_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Topics and bursts read the same word sets, tokenized once."""
     sets = materialize(_sets(spark, data_dir), "word-sets")
-    found = topics.extract_topics(spark, graph.heavy_edges(sets, 2),
-                                  first_links=graph.star_edges(sets))
+    found = topics.set_topics(spark, sets)
     flagged = scores.bursts(scores.word_zscores(words.word_post_counts(sets)), THRESHOLD)
     return topics.burst_topics(found, flagged)
 

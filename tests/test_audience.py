@@ -1,11 +1,9 @@
-from pyspark.sql import functions as F
+import pytest
 
-from postflow.operators import audience as aud
-from postflow.operators.moods import moods_column, _moods_jvm, lexicon_terms
+from postflow import tables
+from postflow.operators.moods import mood_tagger
 from postflow.plans import audience as plans
-from tests.conftest import assert_same, sf_dir
-
-import pytest
+from tests.conftest import assert_same, rows_of, sf_dir
 
 CASES = [
     ("audience_client", plans.AUDIENCE_CLIENT_SQL),
@@ -25,3 +23,12 @@ CASES = [
 def test_matches_sql(spark, name, sql, sf):
     folder = sf_dir(sf)
     assert_same(getattr(plans, name)(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_long_lexicons_find_the_same_moods(spark, sf):
+    lexicon = plans.lexicon_import(spark, sf_dir(sf))
+    posts = tables.statuses(spark, sf_dir(sf)).select("seq", "text")
+    shipped = rows_of(mood_tagger(lexicon)(posts))
+    assert rows_of(mood_tagger(lexicon, max_shipped=0)(posts)) == shipped
+    assert any(moods for _, _, moods in shipped)

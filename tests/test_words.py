@@ -208,27 +208,41 @@ def test_graph_jobs(spark, sf):
 def test_topics_two_rounds(spark):
     from postflow.operators import graph, topics
     from postflow.operators.words import word_sets as sets_of
-    from pyspark.sql import functions as F
     h = dt.datetime(2024, 3, 4, 10)
     texts = ["a b", "a b c", "d e f", "d e f", "f g", "g h", "g h", "z"]
     posts = spark.createDataFrame([(i, h, t) for i, t in enumerate(texts)],
                                   "seq long, created_at timestamp, text string")
-    sets = sets_of(posts, F.array().cast("array<string>"))
+    sets = sets_of(posts, spark.createDataFrame([], "word string"))
     got = {(r.round, tuple(r.words)) for r in
            topics.extract_topics(spark, graph.word_edges(sets),
                                  first_links=graph.star_edges(sets)).collect()}
     assert got == {(0, ("a", "b", "c")), (1, ("d", "e", "f")), (1, ("g", "h"))}
 
 
-def test_long_stop_lists_are_joined(spark):
+def test_merged_sets_weigh_like_posts(spark):
+    from postflow.operators import graph
     from postflow.operators import words as ops
-    from pyspark.sql import functions as F
-    folder = sf_dir()
-    posts = spark.read.parquet(f"{folder}/statuses.parquet")
-    stop = spark.read.parquet(f"{folder}/stop_words.parquet")
-    inline = ops.stop_list(stop)
-    joined = ops.stop_list(stop, max_inline=0)
-    assert not isinstance(joined, type(inline))
-    nonempty = F.size("words") > 0
-    want = rows_of(ops.word_sets(posts, inline).filter(nonempty))
-    assert rows_of(ops.word_sets(posts, joined)) == want
+    h = dt.datetime(2024, 3, 4, 10)
+    # Made-up posts: copies, copies but for a stop word, no words, no date.
+    texts = ["a b c", "c b a a", "a b c the", "the", "", None, "a b", "b z"]
+    posts = spark.createDataFrame([(h, t) for t in texts] + [(None, "a b")], "created_at timestamp, text string")
+    stop = spark.createDataFrame([("the",), ("the",), (None,)], "word string")
+    sets = ops.word_sets(posts, stop)
+    want = {("a", "b"): 4, ("a", "c"): 3, ("b", "c"): 3, ("b", "z"): 1}
+    assert {(r.src, r.dst): r.weight for r in graph.word_edges(sets).collect()} == want
+    assert {(r.src, r.dst): r.weight for r in graph.heavy_edges(sets, 2).collect()} == \
+        {pair: n for pair, n in want.items() if n > 1}
+    assert {r.word: r.n for r in ops.word_post_counts(sets).collect()} == {"a": 4, "b": 5, "c": 3, "z": 1}
+
+
+@pytest.mark.parametrize("sf", ["sf0.001"])
+def test_burst_topics(spark, sf):
+    folder = sf_dir(sf)
+    flagged = {key for key, v in brute_scores(folder).items() if v[5]}
+    want = {}
+    for (h, topic), (_, _, ws) in brute_topics(brute_edges(folder)).items():
+        hits = tuple(w for w in ws if (w, h) in flagged)
+        if hits:
+            want[h, topic] = hits
+    got = {(r.hour, r.topic): tuple(r.burst_words) for r in plans.burst_topics(spark, folder).collect()}
+    assert got == want
