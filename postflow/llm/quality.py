@@ -7,12 +7,15 @@ them.
 The third looks across documents.  Lines are normalised and hashed, and the
 distinct documents of each host that hold a line are counted.  A line held by
 more than ``MAX_LINE_DOCUMENTS`` is boilerplate and is removed; a document
-left with under ``MIN_LEFT`` percent of its words is depleted and rejected.  Copies of a
-document say nothing about boilerplate, as every line of theirs repeats.  So
-documents that share their family, the smallest hash among their word pairs,
-count once: near copies keep it unless the change hits that very pair.  Where
-that pair lies in the shared line itself, other documents count once as well,
-which errs on the side of keeping a line.
+left with under ``MIN_LEFT`` percent of its words is depleted and rejected.
+
+Copies of a document say nothing about boilerplate, as every line of theirs
+repeats.  So for the lines above the limit, documents are counted once more by
+their family: what they say in lines of their own.  A line isn't a document's
+own if it is above the limit or an edited form of such a line, which shows in a
+shared mark, one of the smallest hashes among its word pairs.  Near copies have
+no line of their own and count once; pages with the same menu around different
+texts count one by one, however short these are.
 
 Only hashes and counts leave the texts.  They are combined before each
 shuffle, so a line that stands in a third of all documents costs one row for
@@ -39,8 +42,11 @@ WINDOW = 8
 MAX_LINE_DOCUMENTS = 50
 MIN_LEFT = 20  # percent
 SYMBOLS = "[#*$%&|<>]"
+MARKS = ["mark_a", "mark_b", "mark_c", "mark_d"]
+VERDICT = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+           "n_removed_words"]
 STATS = ("doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-         "n_repeat_words long, family long, lines array<struct<hash: bigint, words: int>>")
+         f"n_repeat_words long, lines array<struct<hash: bigint, words: int, {', '.join(f'{m}: int' for m in MARKS)}>>")
 
 
 def _per_text(values: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
@@ -64,16 +70,19 @@ def repeated_words(codes: np.ndarray, text: np.ndarray, n: int, window: int = WI
     return _per_text(np.cumsum(covered[:-1]) > 0, text, n)
 
 
-def _family(codes: np.ndarray, text: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-    """The smallest hash among the word pairs of each text; 0 without a pair."""
-    pair = np.flatnonzero(text[:-1] == text[1:])
-    mixed = (hashes[codes[pair]] * np.uint64(3) + hashes[codes[pair + 1]]) * np.uint64(0x9E3779B97F4A7C15)
-    out = np.zeros(n, np.uint64)
-    counts = np.bincount(text[pair], minlength=n)
-    full = np.flatnonzero(counts)
-    if len(full):
-        out[full] = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(29)), starts_of(counts)[full])
-    return out
+def _marks(words: pa.Array, line: np.ndarray, n: int) -> list[np.ndarray]:
+    """For each of ``n`` lines, the smallest of its word pairs by four hashes; the
+    last word pairs with the end of the line.  Words come in order."""
+    encoded = words.dictionary_encode()
+    first = _hashes(encoded.dictionary)[np.asarray(encoded.indices)]
+    second = np.append(first[1:], np.uint64(0))[:len(first)]
+    second[np.flatnonzero(line[:-1] != line[1:])] = 0
+    mixed = (first * np.uint64(3) + second) * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(29)
+    starts = starts_of(np.bincount(line, minlength=n))  # no line is without words
+    return [(np.minimum.reduceat(mixed * np.uint64(factor), starts) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            if n else np.zeros(0, np.int32)
+            for factor in (1, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
@@ -98,53 +107,72 @@ def text_statistics(batch: pa.RecordBatch) -> pa.RecordBatch:
 
     lists = pc.split_pattern(texts, "\n")
     lines, owner = lists.flatten().dictionary_encode(), np.asarray(pc.list_parent_indices(lists))
-    line_words = np.asarray(pc.list_value_length(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lines.dictionary))))
     plain = normalised(lines.dictionary)
-    line_words = np.where(np.asarray(pc.binary_length(plain)) > 0, line_words, 0)
+    parts = pc.ascii_split_whitespace(plain)  # an empty line has one empty part
+    marks = _marks(parts.flatten(), np.asarray(pc.list_parent_indices(parts)), len(plain))
+    line_words = np.where(np.asarray(pc.binary_length(plain)) > 0, np.asarray(pc.list_value_length(parts)), 0)
     held = np.asarray(lines.indices)
     owner, held = owner[line_words[held] > 0], held[line_words[held] > 0]
     again = pd.Series(owner * (len(line_words) + 1) + held).duplicated().to_numpy()
 
     # Each normalised line once for each text, with all the words that it has there.
-    kept = pd.DataFrame({"owner": owner, "hash": _hashes(plain).view(np.int64)[held], "words": line_words[held]})
-    kept = kept.groupby(["owner", "hash"], as_index=False)["words"].sum()
+    kept = pd.DataFrame({"owner": owner, "hash": _hashes(plain).view(np.int64)[held], "words": line_words[held]}
+                        | {name: mark[held] for name, mark in zip(MARKS, marks)})
+    kept = kept.groupby(["owner", "hash"], as_index=False).agg({"words": "sum"} | dict.fromkeys(MARKS, "first"))
     ends = np.concatenate([[0], np.cumsum(np.bincount(kept["owner"], minlength=n))])
     per_text = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-        [pa.array(kept["hash"], pa.int64()), pa.array(kept["words"], pa.int32())], ["hash", "words"]))
+        [pa.array(kept["hash"], pa.int64()), *(pa.array(kept[c], pa.int32()) for c in ["words", *MARKS])],
+        ["hash", "words", *MARKS]))
     columns = {
         "doc_id": batch.column("doc_id"), "host": batch.column("host"),
         "n_words": np.bincount(text, minlength=n), "word_chars": _per_text(sizes[codes], text, n),
         "n_symbols": pc.count_substring_regex(texts, SYMBOLS).cast(pa.int64()),
         "n_dup_lines": _per_text(again, owner, n), "n_repeat_words": repeated_words(codes, text, n),
-        "family": _family(codes, text, _hashes(distinct), n).view(np.int64), "lines": per_text}
+        "lines": per_text}
     return pa.RecordBatch.from_arrays([v if isinstance(v, pa.Array) else pa.array(v) for v in columns.values()],
                                       list(columns))
 
 
+def boilerplate(stats: DataFrame, max_line_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
+    """(doc_id, hash, words) of every line to remove, from rows of STATS."""
+    lines = stats.select("doc_id", "host", F.explode("lines").alias("line")).select("doc_id", "host", "line.*")
+    # Both lists are written, so that Spark knows they are short and needn't shuffle all lines to join them.
+    frequent = materialize(lines.groupBy("host", "hash")
+                           .agg(F.count(F.lit(1)).alias("documents"), *(F.min(m).alias(m) for m in MARKS))
+                           .filter(F.col("documents") > max_line_documents).drop("documents"), "lines")
+    known = frequent.select("host", F.explode(F.array(*MARKS)).alias("mark")).distinct().withColumn("known", F.lit(1))
+    families = (lines.select("doc_id", "host", "hash", MARKS[0], F.explode(F.array(*MARKS)).alias("mark"))
+                .join(known, ["host", "mark"], "left")
+                .groupBy("doc_id", "hash").agg(F.count("known").alias("known"), F.min(MARKS[0]).alias("mark"))
+                .groupBy("doc_id").agg(F.min(F.when(F.col("known") == 0, F.col("mark"))).alias("own"),
+                                       F.min("mark").alias("any"))
+                .select("doc_id", F.coalesce("own", "any").alias("family")))
+    held = lines.select("doc_id", "host", "hash", "words").join(frequent.select("host", "hash"), ["host", "hash"])
+    common = materialize(held.join(families, "doc_id").groupBy("host", "hash", "family").agg(F.lit(1).alias("one"))
+                         .groupBy("host", "hash").agg(F.count("one").alias("families"))
+                         .filter(F.col("families") > max_line_documents).select("host", "hash"), "lines")
+    return held.join(common, ["host", "hash"]).select("doc_id", "hash", "words")
+
+
 def quality_rules(docs: DataFrame, host: str = "source", max_line_documents: int = MAX_LINE_DOCUMENTS,
                   min_words: int = MIN_WORDS, min_left: int = MIN_LEFT) -> DataFrame:
     """One row per document: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, kept, n_removed_words.
 
-    A missing text has no words.  Documents without a host count as one host."""
+    A missing text has no words.  Documents without a host count as one host.
+    All columns describe the text as it came, before lines are removed."""
     rows = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                        F.coalesce("text", F.lit("")).alias("text"))
     stats = materialize(rows.mapInArrow(mapped(text_statistics, limit=4 << 20), STATS), "quality")
-    lines = stats.select("doc_id", "host", "family", F.explode("lines").alias("line")).select(
-        "doc_id", "host", "family", "line.*")
-    common = (lines.groupBy("host", "hash", "family").agg(F.lit(1).alias("one"))
-              .groupBy("host", "hash").agg(F.count("one").alias("documents"))
-              .filter(F.col("documents") > max_line_documents).select("host", "hash"))
-    removed = (lines.join(common, ["host", "hash"]).groupBy("doc_id")
+    removed = (boilerplate(stats, max_line_documents).groupBy("doc_id")
                .agg(F.sum("words").alias("n_removed_words")))
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     gone = F.coalesce("n_removed_words", F.lit(0))
-    return (stats.drop("lines", "host", "family").join(removed, "doc_id", "left")
+    return (stats.drop("lines", "host").join(removed, "doc_id", "left")
             .withColumn("n_removed_words", gone).withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed")
                         & (100 * (F.col("n_words") - F.col("n_removed_words")) >= min_left * F.col("n_words")))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept", "n_removed_words"))
+            .select(VERDICT))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,24 @@ def test_quality_rules(spark):
     assert quality.quality_rules(copies).filter("kept").count() == 200
 
 
+def words_of(*key: int) -> str:
+    """Twelve made-up words that no other key has."""
+    name = "".join(chr(97 + k // 26) + chr(97 + k % 26) for k in key)
+    return " ".join(f"{name}{chr(97 + j)}" for j in range(12))
+
+
+def test_pages_of_shared_lines_are_depleted_and_near_copies_are_not(spark):
+    shared = [words_of(1, i) for i in range(12)]
+    stubs = [(i, "\n".join([*shared, words_of(2, i)]), "stubs") for i in range(120)]
+    # Each near copy has one changed word, in any of the lines.
+    edited = lambda i: "\n".join(line.replace(line.split()[i % 11], f"new{words_of(3, i)[:4]}") if i % 12 == j else line
+                                 for j, line in enumerate(shared))
+    rows = stubs + [(1000 + i, edited(i), "copies") for i in range(400)]
+    got = quality.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in got if r.kept} == {d for d, _, host in rows if host == "copies"}
+    assert {r.n_removed_words for r in got if not r.kept} == {144}
+
+
 def test_personal_data(spark):
     # Made-up names and numbers.
     texts = ["+1 (614) 555-8001, then 614-555-8001; order 123456789", "4111 1111 1111 1111 or 4111.1111.1111.1111",
