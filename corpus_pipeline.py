@@ -16,28 +16,42 @@ from pyspark.sql import functions as F
 from postflow.llm.exact_copies import exact_copies
 from postflow.llm.packing import document_pieces, pack
 from postflow.llm.personal_data import fitted, mask_personal_data
-from postflow.llm.quality import quality_rules
+from postflow.llm.quality import remove_lines, verdicts
 from postflow.llm.simhash import near_copies
 from postflow.llm.tables import DOCUMENTS, tokenizer_file
 from postflow.session import materialize, scratch_path, scratch_removed
 from postflow.tables import load
 
 
-def without(docs: DataFrame, dropped: Callable[[], DataFrame]) -> DataFrame:
-    """``docs`` but for the doc_ids of ``dropped()``.
+def written(spark: SparkSession, found: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``found()``, written and read back.
 
-    They are written first: a short list is then known to be short, so Spark
-    needn't shuffle the texts to remove it, and what led to it can go."""
-    spark = docs.sparkSession
-    path = scratch_path(spark, "dropped")
+    A short list is then known to be short, so Spark needn't shuffle the texts
+    to join it, and what led to it can go."""
+    path = scratch_path(spark, "found")
     with scratch_removed(spark):
-        dropped().select("doc_id").write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+        found().write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def without(docs: DataFrame, dropped: Callable[[], DataFrame]) -> DataFrame:
+    """``docs`` but for the doc_ids of ``dropped()``."""
+    gone = written(docs.sparkSession, lambda: dropped().select("doc_id"))
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with n_chars following the text."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules."""
-    return without(docs, lambda: quality_rules(docs).filter("not kept"))
+    """Keep the documents that pass the quality rules, without the lines that
+    their hosts repeat; n_chars follows the text."""
+    found = written(spark, lambda: verdicts(docs).filter("not kept or removed_lines is not null")
+                    .select("doc_id", "kept", "removed_lines"))
+    kept = docs.join(found, "doc_id", "left").filter(F.coalesce("kept", F.lit(True)))
+    return with_length(remove_lines(kept.select(*docs.columns, "removed_lines")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +66,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask personal data in the texts; n_chars follows the masked text."""
-    out = mask_personal_data(docs, fitted(docs))
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return with_length(mask_personal_data(docs, fitted(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

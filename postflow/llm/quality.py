@@ -154,25 +154,55 @@ def boilerplate(stats: DataFrame, max_line_documents: int = MAX_LINE_DOCUMENTS)
     return held.join(common, ["host", "hash"]).select("doc_id", "hash", "words")
 
 
-def quality_rules(docs: DataFrame, host: str = "source", max_line_documents: int = MAX_LINE_DOCUMENTS,
-                  min_words: int = MIN_WORDS, min_left: int = MIN_LEFT) -> DataFrame:
-    """One row per document: doc_id, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, base_failed, kept, n_removed_words.
-
-    A missing text has no words.  Documents without a host count as one host.
-    All columns describe the text as it came, before lines are removed."""
+def verdicts(docs: DataFrame, host: str = "source", max_line_documents: int = MAX_LINE_DOCUMENTS,
+             min_words: int = MIN_WORDS, min_left: int = MIN_LEFT) -> DataFrame:
+    """The rows of ``quality_rules`` with ``removed_lines``, the hashes of the
+    lines to remove; null for documents without any."""
     rows = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                        F.coalesce("text", F.lit("")).alias("text"))
     stats = materialize(rows.mapInArrow(mapped(text_statistics, limit=4 << 20), STATS), "quality")
     removed = (boilerplate(stats, max_line_documents).groupBy("doc_id")
-               .agg(F.sum("words").alias("n_removed_words")))
+               .agg(F.sum("words").alias("n_removed_words"), F.collect_list("hash").alias("removed_lines")))
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     gone = F.coalesce("n_removed_words", F.lit(0))
     return (stats.drop("lines", "host").join(removed, "doc_id", "left")
             .withColumn("n_removed_words", gone).withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed")
                         & (100 * (F.col("n_words") - F.col("n_removed_words")) >= min_left * F.col("n_words")))
-            .select(VERDICT))
+            .select(*VERDICT, "removed_lines"))
+
+
+def quality_rules(docs: DataFrame, host: str = "source", max_line_documents: int = MAX_LINE_DOCUMENTS,
+                  min_words: int = MIN_WORDS, min_left: int = MIN_LEFT) -> DataFrame:
+    """One row per document: doc_id, n_words, word_chars, n_symbols,
+    n_dup_lines, n_repeat_words, base_failed, kept, n_removed_words.
+
+    A missing text has no words.  Documents without a host count as one host.
+    All columns describe the text as it came, before lines are removed."""
+    return verdicts(docs, host, max_line_documents, min_words, min_left).select(VERDICT)
+
+
+def remove_lines(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without the column ``removed_lines``, whose lines are
+    taken out of ``text``."""
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        column, gone = batch.column("text"), batch.column("removed_lines")
+        batch = batch.drop_columns(["removed_lines"])
+        some = np.flatnonzero(np.asarray(gone.is_valid()))
+        if not len(some):
+            return batch
+        texts = column.to_pylist()
+        lists = pc.split_pattern(column.take(pa.array(some)).cast(pa.large_string()), "\n")
+        lines = lists.flatten().dictionary_encode()
+        hashes = _hashes(normalised(lines.dictionary)).view(np.int64)[np.asarray(lines.indices)].tolist()
+        at = 0
+        for i, parts, removed in zip(some, lists.to_pylist(), gone.take(pa.array(some)).to_pylist()):
+            removed = set(removed)
+            texts[i] = "\n".join(p for p, h in zip(parts, hashes[at:at + len(parts)]) if h not in removed)
+            at += len(parts)
+        return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, column.type))
+
+    return docs.mapInArrow(mapped(step), docs.drop("removed_lines").schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

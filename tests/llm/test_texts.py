@@ -78,6 +78,17 @@ def test_pages_of_shared_lines_are_depleted_and_near_copies_are_not(spark):
     assert {r.n_removed_words for r in got if not r.kept} == {144}
 
 
+def test_repeated_lines_leave_the_texts(spark):
+    own = lambda i: f"{words_of(4, i)}\n\n{words_of(5, i)}"
+    rows = [(i, f"Home News {i}\n{own(i)}\n home news 7 ", "en", "h", 0) for i in range(60)]
+    rows += [(100, f"Home News 1\n{own(100)}", "en", "other", 0), (101, None, "en", "h", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    out = corpus_pipeline.drop_low_quality(spark, docs, "")
+    want = {i: own(i) for i in range(60)} | {100: rows[60][1]}
+    assert out.columns == docs.columns
+    assert {r.doc_id: (r.text, r.n_chars) for r in out.collect()} == {i: (t, len(t)) for i, t in want.items()}
+
+
 def test_personal_data(spark):
     # Made-up names and numbers.
     texts = ["+1 (614) 555-8001, then 614-555-8001; order 123456789", "4111 1111 1111 1111 or 4111.1111.1111.1111",
