@@ -7,10 +7,15 @@ web with maximum subsequence segmentation", 2009).
 
 How much a word scores depends on the element it stands in, and how much a tag
 costs on its name.  Both weights are log-odds fitted on a bounded sample of
-labelled pages: pages whose markup says where the article is.  Words in elements
-that by their name or class hold menus, headers, footers, sidebars, notices,
-adverts, forms or reader comments score nothing, nor do words outside an article
-that the markup names, so such parts only add the cost of their tags.
+labelled pages: pages whose markup says where the article is.  Elements that by
+their name or class hold menus, headers, footers, sidebars, notices, adverts,
+forms or reader comments are left out, and words outside an article that the
+markup names score nothing.
+
+A class can also tell of the layout around it, as ``sidebar-right`` does on the
+frame of a whole page.  So classes are read as whole names, and one doesn't count
+where its element holds most of the page's words outside links, unless it names
+comments.
 """
 
 from __future__ import annotations
@@ -45,18 +50,31 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LEFT_OUT = frozenset("head nav footer aside form dialog menu".split())
-# Parts of class names, ids and roles that mark what isn't the article.
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:nav(?:bar|igation)?|menu|masthead|header|footer|side-?bar|aside|complementary|notice|notification|"
-    r"alert|cookies?|consent|gdpr|banner|ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|comments?|disqus|"
-    r"replies|respond|form|search|newsletter|subscribe|share|sharing|social|related|breadcrumbs?|popup|modal|widget|"
-    r"pagination|login|copyright)(?:$|[\s_-])", re.I)
+# Class names, ids and roles that mark what isn't the article: one of these words,
+# alone or with others that only say where it stands or what it is made of.
+PLACE = ("site|main|top|bottom|left|right|primary|secondary|global|mobile|area|container|wrap(?:per)?|inner|outer|list|"
+         "items?|bar|box|section|block|links?|buttons?|icons?|text|title|[0-9]+")
+COMMENTS = "comments?|disqus|replies|respond"
+HEADERS = "header|masthead"
+ASIDES = ("nav(?:bar|igation)?|menu|footer|side-?bar|aside|complementary|notice|notification|alert|cookies?|consent|gdpr|"
+          "banner|ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|form|search|newsletter|subscribe|share|"
+          "sharing|social|related|breadcrumbs?|popup|modal|widget|pagination|login|copyright")
+
+
+def _names(words: str, around: str) -> re.Pattern:
+    return re.compile(rf"(?<!\S)(?:(?:{around})[_-]+)*+(?:{words})(?:[_-]+(?:{around}|{words}))*+(?!\S)", re.I)
+
+
+OF_TEXT = "page|posts?|entry|articles?|blog|user"
+COMMENT_NAMES = _names(COMMENTS, f"{PLACE}|{OF_TEXT}|form")
+HEADER_NAMES = _names(HEADERS, PLACE)  # the header of a post has its headline
+ASIDE_NAMES = _names(ASIDES, f"{PLACE}|{OF_TEXT}")
 ARTICLE = frozenset(["article", "main"])
 
 
 class Block(NamedTuple):
     """A block of text: its element, the tags before it, and whether it lies in
-    the article according to the markup.  Parts left out have no text."""
+    the article according to the markup."""
 
     text: str
     element: str
@@ -65,24 +83,27 @@ class Block(NamedTuple):
 
 
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page in order."""
-    out: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # (element, left out, in the article)
-    element, skipped, inside = "", False, False
+    """The blocks of a page in order, without the parts that are left out."""
+    found: list[tuple[Block, list[int], int, int]] = []  # block, class of each tag, class, words outside links
+    # (element, left out, in the article, innermost element with a telling class)
+    stack: list[tuple[str, bool, bool, int]] = []
+    element, skipped, inside, doubt = "", False, False, 0
+    outer = [0]  # for each element with a telling class, the next one around it
     text: list[str] = []
-    tags: list[str] = []
-    end = 0
+    tags: list[tuple[str, int]] = []
+    end, linked, words = 0, False, 0
 
     def close() -> None:
-        nonlocal text, tags
-        if (plain := " ".join("".join(text).split())) or skipped:
-            out.append(Block(plain, element, tuple(tags), inside))
+        nonlocal text, tags, words
+        if plain := " ".join("".join(text).split()):
+            found.append((Block(plain, element, tuple(t for t, _ in tags), inside), [i for _, i in tags], doubt, words))
             tags = []
-        text = []
+        text, words = [], 0
 
     for m in TAG.finditer(page):
         if not skipped and m.start() > end:
             text.append(html.unescape(page[end:m.start()]))
+            words += 0 if linked else len(text[-1].split())
         end = m.end()
         name = (m[3] or "").lower()
         if not name:
@@ -90,9 +111,10 @@ def blocks(page: str) -> list[Block]:
         if name in INLINE:
             if name == "br":
                 text.append(" ")
+            elif name == "a":
+                linked = not m[2] and "href" in m[4].lower()
             continue
         close()
-        tags.append(name)
         if m[2]:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if at is not None:
@@ -100,15 +122,42 @@ def blocks(page: str) -> list[Block]:
         elif name not in VOID:
             if name == "p" and stack and stack[-1][0] == "p":  # a paragraph ends the one before
                 stack.pop()
-            above = stack[-1] if stack else ("", False, False)
+            _, out, article, within = stack[-1] if stack else ("", False, False, 0)
             names = " ".join(a or b or c for a, b, c in NAME.findall(m[4])) if m[4] else ""
-            out_of_text = (name in LEFT_OUT or name == "header" and not above[2]
-                           or name not in ("body", "html", *ARTICLE) and bool(BOILERPLATE.search(names)))
-            stack.append((name, above[1] or out_of_text, above[2] or name in ARTICLE))
-        element, skipped, inside = stack[-1] if stack else ("", False, False)
+            out = out or name in LEFT_OUT or name == "header" and not article
+            if names and not out and name not in ("body", "html", *ARTICLE):
+                out = bool(COMMENT_NAMES.search(names))
+                if ASIDE_NAMES.search(names) or not article and HEADER_NAMES.search(names):
+                    outer.append(within)
+                    within = len(outer) - 1
+            stack.append((name, out, article or name in ARTICLE, within))
+        element, skipped, inside, doubt = stack[-1] if stack else ("", False, False, 0)
+        tags.append((name, doubt))
     if not skipped and end < len(page):
         text.append(html.unescape(page[end:]))
+        words += 0 if linked else len(text[-1].split())
     close()
+    return _without_asides(found, outer)
+
+
+def _without_asides(found: list[tuple[Block, list[int], int, int]], outer: list[int]) -> list[Block]:
+    """Leave out the elements with a telling class that hold at most half of the
+    words outside links."""
+    held = [0] * len(outer)
+    for _, _, doubt, words in found:
+        held[doubt] += words
+    for i in range(len(outer) - 1, 0, -1):
+        held[outer[i]] += held[i]
+    gone = [False] * len(outer)
+    for i in range(1, len(outer)):
+        gone[i] = gone[outer[i]] or 2 * held[i] <= held[0]
+    out: list[Block] = []
+    before: list[str] = []
+    for block, _, doubt, _ in found:
+        before += block.tags
+        if not gone[doubt]:
+            out.append(block._replace(tags=tuple(before)))
+            before = []
     return out
 
 
@@ -146,11 +195,11 @@ def main_text(page: str, weights: Weights) -> str:
         total -= sum(weights.tag.get(t, 0.2) for t in b.tags)
         if total <= 0:  # what came before costs more than it brings
             total, start = 0.0, i
-        if b.text and b.labelled == labelled:
+        if b.labelled == labelled:
             total += weights.word.get(b.element, 1.0) * (b.text.count(" ") + 1)
         if total > best:
             best, span = total, (start, i + 1)
-    return "\n".join(b.text for b in found[slice(*span)] if b.text and b.labelled == labelled)
+    return "\n".join(b.text for b in found[slice(*span)] if b.labelled == labelled)
 
 
 def fitted(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Weights:

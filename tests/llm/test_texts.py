@@ -30,6 +30,16 @@ def test_main_text_stays_inside_the_article():
     assert main_text.main_text(page, main_text.fit([page])) == "T\na"
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="site-content no-sidebar">{}</div>', '<div class="sidebar-right">{}</div>',
+    '<div class="elementor-widget elementor-widget-text-editor">{}</div>', "<article>{}</article>"])
+def test_class_names_of_the_layout_keep_the_text(around):
+    inner = '<header class="entry-header header"><h1>The headline</h1></header>' if "article" in around else "<h1>The headline</h1>"
+    page = around.format(f"{inner}<p>{'word ' * 40}</p><div class='widget'>Most read</div>"
+                         f"<div id='post-comments'>{'reply ' * 200}</div>")
+    assert main_text.main_text(page, main_text.fit([])) == f"The headline\n{('word ' * 40).strip()}"
+
+
 def statistics(text: str | None) -> tuple:
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = [tuple(found[i:i + 8]) for i in range(len(found) - 7)]
