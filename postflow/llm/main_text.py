@@ -83,7 +83,8 @@ class Block(NamedTuple):
 
 
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, without the parts that are left out."""
+    """The blocks of a page in order, without the parts that are left out.  Tags
+    of such parts aren't counted, so that they don't part the text around them."""
     found: list[tuple[Block, list[int], int, int]] = []  # block, class of each tag, class, words outside links
     # (element, left out, in the article, innermost element with a telling class)
     stack: list[tuple[str, bool, bool, int]] = []
@@ -115,6 +116,7 @@ def blocks(page: str) -> list[Block]:
                 linked = not m[2] and "href" in m[4].lower()
             continue
         close()
+        before = skipped, doubt
         if m[2]:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if at is not None:
@@ -132,7 +134,8 @@ def blocks(page: str) -> list[Block]:
                     within = len(outer) - 1
             stack.append((name, out, article or name in ARTICLE, within))
         element, skipped, inside, doubt = stack[-1] if stack else ("", False, False, 0)
-        tags.append((name, doubt))
+        if not (before[0] or skipped):
+            tags.append((name, max(before[1], doubt)))
     if not skipped and end < len(page):
         text.append(html.unescape(page[end:]))
         words += 0 if linked else len(text[-1].split())
@@ -153,8 +156,8 @@ def _without_asides(found: list[tuple[Block, list[int], int, int]], outer: list[
         gone[i] = gone[outer[i]] or 2 * held[i] <= held[0]
     out: list[Block] = []
     before: list[str] = []
-    for block, _, doubt, _ in found:
-        before += block.tags
+    for block, classes, doubt, _ in found:
+        before += (tag for tag, i in zip(block.tags, classes) if not gone[i])
         if not gone[doubt]:
             out.append(block._replace(tags=tuple(before)))
             before = []

@@ -40,6 +40,14 @@ def test_class_names_of_the_layout_keep_the_text(around):
     assert main_text.main_text(page, main_text.fit([])) == f"The headline\n{('word ' * 40).strip()}"
 
 
+def test_left_out_lists_do_not_part_the_text():
+    menu = f"<nav><ul>{'<li><a href=x>Link</a></li>' * 60}</ul></nav>"
+    page = f"<h1>A headline</h1>{menu}<p>{'word ' * 50}</p>{menu.replace('nav', 'aside')}<div class=menu>{menu[5:-6]}</div><p>The end.</p>"
+    weights = main_text.Weights({}, {"li": 0.4, "ul": 0.4})
+    for whole in (page, f"<article>{page}</article>"):
+        assert main_text.main_text(whole, weights) == f"A headline\n{('word ' * 50).strip()}\nThe end."
+
+
 def statistics(text: str | None) -> tuple:
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = [tuple(found[i:i + 8]) for i in range(len(found) - 7)]
