@@ -7,8 +7,8 @@ over a document's mentions finds these.
 
 * Nodes are mentions: what the patterns found, with its kind as observed, and
   other long numbers and disguised addresses, whose kind is open.
-* Each open mention has a potential for every kind, by the number of its
-  digits; neighbours in the text have one for their pair of kinds.  Both are
+* Each open mention has a potential for every kind, by its form: an address, or
+  a number of so many digits; neighbours in the text have one for their pair of kinds.  Both are
   log-frequencies fitted on a bounded sample of documents.
 * Skip edges join distant mentions that repeat each other, by their last seven
   digits or by the letters and digits of an address; their potential favours
@@ -53,6 +53,8 @@ SKIP_WEIGHT = 8.0
 PRIOR = 5.0
 BELIEF = 0.9
 ROUNDS = 20
+# Forms of a mention besides its number of digits, which is 20 at most.
+ADDRESS, IP_ADDRESS = 0, 21
 COUNTS = ["n_email", "n_ip", "n_card", "n_phone"]
 
 
@@ -96,10 +98,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 class Mention(NamedTuple):
     """A node of the field: ``key`` is equal for mentions that repeat each other;
-    ``digits`` is 0 for what isn't one number."""
+    ``form`` is its number of digits, ADDRESS or IP_ADDRESS."""
 
     span: Span
-    digits: int
+    form: int
     key: str
 
 
@@ -116,20 +118,21 @@ def mentions(text: str, found: list[Span]) -> list[Mention]:
     out = []
     for span in sorted(spans, key=lambda s: (s.start, s.end, s.kind)):
         plain = SIGNS.sub("", text[span.start:span.end].lower())
-        digits = len(plain) if plain.isdigit() and span.kind != 1 else 0
-        out.append(Mention(span, min(digits, 20), plain[-7:] if digits else plain))
+        number = plain.isdigit() and span.kind != 1
+        form = min(len(plain), 20) if number else IP_ADDRESS if span.kind == 1 else ADDRESS
+        out.append(Mention(span, form, plain[-7:] if number else plain))
     return out
 
 
 class Field(NamedTuple):
-    """Log-potentials: ``own`` by (digits, label), ``next`` by (label, label)."""
+    """Log-potentials: ``own`` by (form, label), ``next`` by (label, label)."""
 
     own: np.ndarray
     next: np.ndarray
 
     def beliefs(self, nodes: list[Mention]) -> np.ndarray:
         """Each mention's probability of every label, by loopy belief propagation."""
-        unary = np.stack([self.own[m.digits] if m.span.kind == OTHER
+        unary = np.stack([self.own[m.form] if m.span.kind == OTHER
                           else np.where(np.arange(OTHER + 1) == m.span.kind, 0.0, -50.0) for m in nodes])
         edges, weights, latest = [], [], {}
         same = SKIP_WEIGHT * np.eye(OTHER + 1)
@@ -161,17 +164,33 @@ class Field(NamedTuple):
         return np.exp(unary)
 
 
+def _label(mention: Mention, known: dict[str, int]) -> int:
+    """The kind of a mention of the sample, given the kinds of what the patterns found."""
+    if mention.span.kind != OTHER:
+        return mention.span.kind
+    return known.get(mention.key, 0 if mention.form == ADDRESS else OTHER)
+
+
 def fit(sample: list[str]) -> Field:
-    """Potentials from the kinds that the patterns give to mentions of a sample."""
-    # Without evidence, a number is no personal data.
-    own, pairs = np.full((21, OTHER + 1), 0.1), np.ones((OTHER + 1, OTHER + 1))
+    """Potentials from the kinds of the mentions of a sample.
+
+    Open mentions that repeat a pattern span have its kind, and disguised
+    addresses are addresses.  Other numbers count as no personal data, but as
+    nobody checked them, they don't make a kind less likely than it is without
+    any sample.  So a repeat is found however many numbers there are."""
+    # Without evidence, a number is no personal data, and a disguised address is an address.
+    own, pairs = np.full((IP_ADDRESS + 1, OTHER + 1), 0.1), np.ones((OTHER + 1, OTHER + 1))
     own[:, OTHER] = PRIOR
+    own[ADDRESS, [0, OTHER]] = PRIOR, 0.1
     for text in sample:
-        kinds = [(m.digits, m.span.kind) for m in mentions(text, pattern_spans(text))]
-        for digits, kind in kinds:
-            own[digits, kind] += 1
+        nodes = mentions(text, pattern_spans(text))
+        known = {m.key: m.span.kind for m in nodes if m.span.kind != OTHER}
+        kinds = [(m.form, _label(m, known)) for m in nodes]
+        for form, kind in kinds:
+            own[form, kind] += 1
         for (_, a), (_, b) in zip(kinds, kinds[1:]):
             pairs[a, b] += 1
+    own[:, :OTHER] = np.maximum(own[:, :OTHER], own[:, OTHER:] * (0.1 / PRIOR))
     # A pair counts for what it says beyond the frequencies of its two kinds.
     share = pairs / pairs.sum()
     gain = np.log(share / (share.sum(axis=1, keepdims=True) * share.sum(axis=0)))

@@ -124,6 +124,19 @@ def test_personal_data(spark):
     assert plain[1:6] == ["<CARD> or <CARD>", "<EMAIL> is <EMAIL>", "<IP>.<IP> 256.1.1.1", None, ""]
 
 
+def test_personal_data_where_open_mentions_are_common():
+    # Made-up numbers and addresses.
+    repeat = lambda i: f"+1 (614) 555-{i:04}, then 614-555-{i:04}"
+    lone = [f"order {7_000_000_000 + 7919 * i} came" for i in range(600)]
+    hidden = [f"ask p{i} (at) example (dot) com or 10.0.{i % 250}.1" for i in range(300)]
+    for sample in ([repeat(i) for i in range(100)] + lone + hidden, lone + hidden, []):
+        field = personal_data.fit(sample)
+        found = lambda text: personal_data.written(personal_data.personal_spans(text, field)[1])
+        assert found(repeat(8001)) == "phone:24:36"
+        assert found("jane (at) example (dot) com") == "email:0:27"
+        assert found("order 7123456789 came") == ""
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet")
     model = languages.fit(docs)
