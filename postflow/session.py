@@ -11,8 +11,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,28 +65,45 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-# Scratch folders made by this process, oldest first.
-_made: list[str] = []
+# Scratch folders made within the innermost ``scratch_removed`` block.  Each
+# thread has a list of its own, so jobs that run side by side keep theirs.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
-    _made.append(f"{checkpoint_root(spark)}/postflow-{label}-{uuid.uuid4().hex[:12]}")
-    return _made[-1]
+    path = f"{checkpoint_root(spark)}/postflow-{label}-{uuid.uuid4().hex[:12]}"
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path
+
+
+def _remove(spark: SparkSession, scratch: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(scratch)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager
 def scratch_removed(spark: SparkSession) -> Iterator[None]:
-    """Removes, at its end, the scratch folders made within it.  For jobs that
-    write their results before they end."""
-    before = len(_made)
+    """Removes, at its end, the scratch folders made within it by this thread.
+    For jobs that write their results before they end."""
+    made: list[str] = []
+    before = _made.set(made)
     try:
         yield
     finally:
-        for name in _made[before:]:
-            path = spark._jvm.org.apache.hadoop.fs.Path(name)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-        del _made[before:]
+        _made.reset(before)
+        for path in made:
+            _remove(spark, path)
+
+
+def scratch_table(df: DataFrame, label: str = "stage") -> tuple[DataFrame, Callable[[], None]]:
+    """Like :func:`materialize`, with a function that removes the table once
+    nothing reads it any more.  For loops whose rounds replace each other."""
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), lambda: _remove(spark, path)
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
@@ -96,7 +114,4 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     to count and again to save, the plan runs once.  The files live on
     shared storage, so a lost executor costs no recomputation of earlier
     rounds."""
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return scratch_table(df, label)[0]
