@@ -11,6 +11,8 @@ from postflow.tables import load
 
 DOCUMENTS = "documents"
 PAGES = "pages"
+BENCHMARK = "benchmark"
+EMBEDDINGS = "embeddings"
 
 
 def texts(docs: DataFrame, *keep: str) -> DataFrame:
