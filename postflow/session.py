@@ -97,12 +97,17 @@ def scratch_removed(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
-def scratch_table(df: DataFrame, label: str = "stage") -> tuple[DataFrame, Callable[[], None]]:
-    """Like :func:`materialize`, with a function that removes the table once
-    nothing reads it any more.  For loops whose rounds replace each other."""
-    spark = df.sparkSession
+def scratch_table(spark: SparkSession, build: Callable[[], DataFrame],
+                  label: str = "stage") -> tuple[DataFrame, Callable[[], None]]:
+    """The rows of ``build()``, written like those of :func:`materialize`, and a
+    function that removes them once nothing reads them any more.
+
+    Scratch folders that ``build`` made on the way are removed at once.  For loops
+    whose rounds replace each other."""
     path = scratch_path(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
+    with scratch_removed(spark):
+        df = build()
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path), lambda: _remove(spark, path)
 
 
@@ -114,4 +119,7 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     to count and again to save, the plan runs once.  The files live on
     shared storage, so a lost executor costs no recomputation of earlier
     rounds."""
-    return scratch_table(df, label)[0]
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
