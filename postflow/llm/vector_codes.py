@@ -194,12 +194,12 @@ def vector_codes(embeddings: DataFrame, label: str = "label", parts: int = PARTS
     start = np.array(first, float).reshape(len(first), parts, -1).transpose(1, 0, 2)
     books = Codebooks(start, np.zeros(start.shape[:2]))
     width = max(1, min(NEAR, len(first) - 1))
-    found, remove = scratch_table(coded(rows, books, width), "codes")
+    found, remove = scratch_table(spark, lambda: coded(rows, books, width), "codes")
     for _ in range(rounds):
         books, width = books.refined(found), enough(found, width)
-        after, remove_after = scratch_table(coded(found, books, width), "codes")
-        remove()
-        found, remove = after, remove_after
+        before = remove
+        found, remove = scratch_table(spark, lambda: coded(found, books, width), "codes")
+        before()
     # Written, so that Spark knows how short the list is when it joins it.
     totals = materialize(found.groupBy("label").agg(F.sum("error").alias("label_error")), "labels")
     digest = hashlib.sha256(",".join(str(int(v)) for v in books.entries.ravel()).encode()).hexdigest()
