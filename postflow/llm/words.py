@@ -37,10 +37,14 @@ class WordStore:
 
     Closing ``signs`` are parted from the letters before them, so a word has the
     same entry whatever follows it.  Words that hold one of the ``whole`` strings
-    stay as they are."""
+    stay as they are, and so do those with one of the letters ``bound`` before the
+    signs."""
 
-    def __init__(self, signs: str, whole: Sequence[str] = (), lower: bool = False, max_words: int = MAX_WORDS):
+    def __init__(self, signs: str, whole: Sequence[str] = (), lower: bool = False, max_words: int = MAX_WORDS,
+                 bound: str = ""):
         self.signs, self.whole, self.lower, self.max_words = signs, whole, lower, max_words
+        unbound = "".join(f"\\x{{{ord(c):X}}}" for c in bound)
+        self.unparted = rf"(?:^|[^\pL\pN]{f'|[{unbound}]' if bound else ''})$"
         self.clear()
 
     def clear(self, keep: int = 0) -> None:
@@ -83,7 +87,7 @@ class WordStore:
         """The ids of distinct words end to end, and the number of ids of each."""
         plain = pc.ascii_lower(words) if self.lower else words
         stems = pc.ascii_rtrim(plain, characters=self.signs)
-        kept = pc.invert(pc.match_substring_regex(stems, r"[\pL\pN]$"))
+        kept = pc.match_substring_regex(stems, self.unparted)
         for part in self.whole:
             kept = pc.or_(kept, pc.match_substring(plain, part))
         stems = pc.if_else(kept, words, stems)
@@ -120,7 +124,7 @@ class WordTokenizer(WordStore):
         self.model = Tokenizer.from_file(path)
         # The strings of added tokens are found before a text is split or lowered.
         added = [t.content.lower() for t in self.model.get_added_tokens_decoder().values()]
-        super().__init__(SIGNS, added, lower=True, max_words=max_words)
+        super().__init__(SIGNS, added, lower=True, max_words=max_words, bound=self._bound())
         # The same without steps that leave a plain word as it is.
         self.merges = Tokenizer.from_file(path)
         self.merges.normalizer = normalizers.Sequence([])
@@ -130,6 +134,13 @@ class WordTokenizer(WordStore):
             if WordTokenizer.encode(self, pa.array([probe]))[0].tolist() != whole:
                 raise ValueError(f"{path} doesn't split texts at white space and punctuation")
 
+    def _bound(self) -> str:
+        """The letters that the normalizer turns into a letter and a mark, such as a
+        capital I with a dot.  Marks are split like signs, so they go with them."""
+        letters = [c for c in map(chr, range(128, 0x110000)) if c.isalnum()]
+        plain = self.model.normalizer.normalize_str(" ".join(letters)).split(" ") if self.model.normalizer else letters
+        return "".join(c for c, p in zip(letters, plain, strict=True) if not p[-1:].isalnum())
+
     def new_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         plain = np.fromiter((PLAIN.fullmatch(w) is not None for w in words), bool, len(words))
         order = np.argsort(~plain, kind="stable")

@@ -14,12 +14,13 @@ from postflow.llm.tables import tokenizer_file
 # Made-up texts with odd white space, signs, scripts and special strings.
 TEXTS = ["", None, "One two.", "<|endoftext|>", "a<|endoftext|>.", "<|ENDOFTEXT|>!", "İstanbul. ΣΑΣ, ΑΣ.",
          "don't!! 'S x'. ''s á.  b c d\x00e ​'ll' <|endoftext|", "x" * 3000 + ".", "１２ ½.³ ٣٤, नि.",
+         "BELEDİYESİ. HABERLERİ: son", "\u095c. \u09df, \u09df!",  # letters that become a letter and a mark
          "\x85a\x1cb. ﻿q", "   a   b  ", "▁▁a ▁", "中文。\n\n\n   漢字😀😀  ж  ", "One two.", "word " * 5000]
 
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(i * 3 % 17, t, "other", i) for i, t in enumerate(TEXTS)]
+    rows = [(i * 3 % 19, t, "other", i) for i, t in enumerate(TEXTS)]
     # Columns named like the operators' own must not disturb them.
     return spark.createDataFrame(rows, "doc_id long, text string, ids string, start int").repartition(3)
 
@@ -28,7 +29,7 @@ def docs(spark):
 def known():
     model = words.word_tokenizer(tokenizer_file("word_bpe_49k.json")).model
     found = model.encode_batch([t or "" for t in TEXTS], add_special_tokens=False)
-    return {i * 3 % 17: e.ids for i, e in enumerate(found)}
+    return {i * 3 % 19: e.ids for i, e in enumerate(found)}
 
 
 def crc(ids) -> int:
@@ -39,7 +40,7 @@ def test_small_store_gives_the_same_ids(known):
     small = words.WordTokenizer(tokenizer_file("word_bpe_49k.json"), max_words=8)
     for _ in range(2):
         for i, text in enumerate(TEXTS):
-            assert small.encode(pa.array([text], pa.string()))[0].tolist() == known[i * 3 % 17]
+            assert small.encode(pa.array([text], pa.string()))[0].tolist() == known[i * 3 % 19]
 
 
 def test_token_files_round_trip(spark, docs, known, tmp_path):
@@ -65,14 +66,14 @@ def test_empty_tables(spark, docs, tmp_path):
 def test_token_counts(docs, known):
     rows = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json")).collect()
     assert {r.doc_id: r.n_tokens for r in rows} == {d: len(ids) for d, ids in known.items()}
-    assert {r.doc_id: r.n_bytes for r in rows} == {i * 3 % 17: len((t or "").encode()) for i, t in enumerate(TEXTS)}
+    assert {r.doc_id: r.n_bytes for r in rows} == {i * 3 % 19: len((t or "").encode()) for i, t in enumerate(TEXTS)}
 
 
 def test_pieces_equal_the_library(docs):
     path = tokenizer_file("piece_bpe_32k.model")
     model = pieces.piece_encoder(path).model
     for r in pieces.encode_pieces(docs, path).collect():
-        text = next(t or "" for i, t in enumerate(TEXTS) if i * 3 % 17 == r.doc_id)
+        text = next(t or "" for i, t in enumerate(TEXTS) if i * 3 % 19 == r.doc_id)
         assert r.ids == model.encode(text) + [model.eos_id()] and r.decoded == model.decode(r.ids)
 
 
