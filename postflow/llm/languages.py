@@ -29,8 +29,8 @@ from postflow.llm.tables import DOCUMENTS
 from postflow.tables import load
 
 UNKNOWN = "und"
-# The model is fitted on at most this many documents a language, each of at
-# most MAX_CHARS characters, and on TRAIN_CHARS characters of them.
+# The model is fitted on at most this many documents a language, on the first
+# MAX_CHARS characters of each, and on TRAIN_CHARS characters in all.
 TRAIN_DOCUMENTS = 64
 MAX_CHARS = 10_000
 TRAIN_CHARS = 40_000
@@ -130,7 +130,8 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text and a score from 0 to 1: how much fewer
-        phrases it needs than the next.  Texts without a letter are UNKNOWN."""
+        phrases it needs than the next.  Of languages that need equally few, the
+        first by name is taken.  Texts without a letter are UNKNOWN."""
         letters, phrases = self.phrases(pc.fill_null(texts, ""))
         if not self.languages:
             return [UNKNOWN] * len(letters), np.zeros(len(letters))
@@ -153,10 +154,11 @@ def fit(docs: DataFrame, test: Callable[[Column], Column] = held_out) -> Languag
     of a hash, so the driver gets a bounded sample however large the table."""
     order = F.xxhash64("doc_id")
     some = docs.filter(F.col("lang").isNotNull() & ~test(F.col("doc_id"))
-                       & F.length("text").between(1, MAX_CHARS))
+                       & (F.col("text") != ""))
     drawn = (some.groupBy("lang", F.pmod(order, F.lit(TRAIN_DOCUMENTS)).alias("bucket"))
              .agg(F.min_by("doc_id", order).alias("doc_id")))
-    rows = some.join(F.broadcast(drawn), ["lang", "doc_id"]).select("lang", "text", "bucket").orderBy("lang", "bucket")
+    rows = some.join(F.broadcast(drawn), ["lang", "doc_id"]).select(
+        "lang", F.substring("text", 1, MAX_CHARS).alias("text"), "bucket").orderBy("lang", "bucket")
     labelled: dict[str, str] = {}
     for row in rows.toLocalIterator():
         so_far = labelled.get(row.lang, "")

@@ -13,9 +13,13 @@ forms or reader comments are left out, and words outside an article that the
 markup names score nothing.
 
 A class can also tell of the layout around it, as ``sidebar-right`` does on the
-frame of a whole page.  So classes are read as whole names, and one doesn't count
-where its element holds most of the page's words outside links, unless it names
-comments.
+frame of a whole page, and some pages have one form around everything.  So classes
+are read as whole names, and neither a class nor a form counts where its element
+holds most of the page's words outside links, unless the class names comments.
+
+Pictures and empty cells between two blocks are many tags without a word.  So the
+tags between two blocks cost no more than ``MOST_BETWEEN``, and less than a single
+word where the markup says that both lie in the article: all of it is kept.
 """
 
 from __future__ import annotations
@@ -37,19 +41,22 @@ from postflow.tables import load
 
 SAMPLE_PAGES = 500
 MAX_HTML = 100_000  # characters of a page of the sample
+# Most that the tags between two blocks cost: usually, and inside a labelled article.
+MOST_BETWEEN, MOST_INSIDE = 2.5, 0.9
 
 # Elements whose content is no text of the page.
-RAW = "script|style|noscript|template|textarea|title|svg|iframe|object|math|select|button"
+RAW = "script|style|noscript|template|textarea|title|svg|iframe|object|select|button"
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*+>.*?(?:</\1\s*+>|\Z)|"
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)|"
     r"<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+(?:>|\Z)|<[a-z][^>]*+\Z",
     re.I | re.S)
 NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Elements that stand within a line of text; all others begin a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
-                   "ruby s samp small span strike strong sub sup time tt u var wbr".split())
+                   "ruby s samp small span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mover mroot mrow msqrt mstyle msub msubsup msup mtext munder munderover".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-LEFT_OUT = frozenset("head nav footer aside form dialog menu".split())
+LEFT_OUT = frozenset("head nav footer aside dialog menu".split())
 # Class names, ids and roles that mark what isn't the article: one of these words,
 # alone or with others that only say where it stands or what it is made of.
 PLACE = ("site|main|top|bottom|left|right|primary|secondary|global|mobile|area|container|wrap(?:per)?|inner|outer|list|"
@@ -129,9 +136,12 @@ def blocks(page: str) -> list[Block]:
             out = out or name in LEFT_OUT or name == "header" and not article
             if names and not out and name not in ("body", "html", *ARTICLE):
                 out = bool(COMMENT_NAMES.search(names))
-                if ASIDE_NAMES.search(names) or not article and HEADER_NAMES.search(names):
-                    outer.append(within)
-                    within = len(outer) - 1
+                aside = bool(ASIDE_NAMES.search(names)) or not article and bool(HEADER_NAMES.search(names))
+            else:
+                aside = False
+            if not out and (aside or name == "form"):
+                outer.append(within)
+                within = len(outer) - 1
             stack.append((name, out, article or name in ARTICLE, within))
         element, skipped, inside, doubt = stack[-1] if stack else ("", False, False, 0)
         if not (before[0] or skipped):
@@ -190,12 +200,15 @@ def fit(pages: list[str]) -> Weights:
 
 
 def main_text(page: str, weights: Weights) -> str:
-    """The blocks of the best stretch of a page, one on each line."""
+    """The blocks of the best stretch of a page, one on each line; the first of
+    several equal ones."""
     found = blocks(page)
     labelled = any(b.labelled for b in found)
+    most = MOST_INSIDE if labelled else MOST_BETWEEN
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, b in enumerate(found):
-        total -= sum(weights.tag.get(t, 0.2) for t in b.tags)
+        if b.labelled == labelled:
+            total -= min(most, sum(weights.tag.get(t, 0.2) for t in b.tags))
         if total <= 0:  # what came before costs more than it brings
             total, start = 0.0, i
         if b.labelled == labelled:

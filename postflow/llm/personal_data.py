@@ -72,6 +72,12 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in twice)) % 10 == 0
 
 
+def _byte(digits: str) -> bool:
+    """Whether a number is at most 255; it may be longer than ``int`` reads."""
+    short = digits.lstrip("0")
+    return len(short) < 4 and int(short or "0") <= 255
+
+
 def _emails(text: str) -> Iterator[Span]:
     end, at = 0, text.find("@")
     while at >= 0:
@@ -87,7 +93,7 @@ def _emails(text: str) -> Iterator[Span]:
 def pattern_spans(text: str) -> list[Span]:
     """What the patterns find, by kind and then by start; kinds may overlap."""
     found = list(_emails(text))
-    found += (Span(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")))
+    found += (Span(1, *m.span()) for m in IP.finditer(text) if all(_byte(p) for p in m[0].split(".")))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and luhn(digits):

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 
 import corpus_pipeline
@@ -48,6 +49,24 @@ def test_left_out_lists_do_not_part_the_text():
         assert main_text.main_text(whole, weights) == f"A headline\n{('word ' * 50).strip()}\nThe end."
 
 
+@pytest.mark.parametrize("part,text", [
+    ('<svg-icon name="x"></svg-icon>', ""), ("<button-bar><p>More</p></button-bar>", "More"),
+    (f"<div>{'<div><figure><img></figure></div>' * 40}</div>", ""),
+    (f"<table><tr>{'<td></td>' * 200}<td>One cell</td></tr></table>", "One cell"),
+    ("<p>As <math><mi>x</mi><mo>=</mo><mn>2</mn></math> shows</p>", "As x=2 shows")])
+def test_article_text_around_other_parts_stays(part, text):
+    page = f"<h1>A headline</h1><p>The lead of this page.</p>{part}<p>{'word ' * 40}</p>{part}<p>The last lines.</p>"
+    want = "\n".join(filter(None, ["A headline", "The lead of this page.", text, ("word " * 40).strip(), text, "The last lines."]))
+    weights = main_text.Weights({}, {"div": 0.4, "figure": 0.4, "td": 0.4})
+    assert main_text.main_text(f"<article>{page}</article>", weights) == want
+    assert main_text.main_text(f"<form action=x>{page}</form><form>Your name</form>", main_text.fit([])) == want
+
+
+def test_main_text_of_no_pages(spark):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.extract_main_text(none, main_text.fitted(none)).count() == 0
+
+
 def statistics(text: str | None) -> tuple:
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = [tuple(found[i:i + 8]) for i in range(len(found) - 7)]
@@ -101,16 +120,21 @@ def test_repeated_lines_leave_the_texts(spark):
     rows = [(i, f"Home News {i}\n{own(i)}\n home news 7 ", "en", "h", 0) for i in range(60)]
     rows += [(100, f"Home News 1\n{own(100)}", "en", "other", 0), (101, None, "en", "h", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
-    out = corpus_pipeline.drop_low_quality(spark, docs, "")
+    # Columns named like those of the rules must not disturb them.
+    docs = docs.withColumns({name: F.lit(1) for name in ("kept", "lines", "removed_lines", "hash")})
     want = {i: own(i) for i in range(60)} | {100: rows[60][1]}
+    out = corpus_pipeline.drop_low_quality(spark, docs, "")
     assert out.columns == docs.columns
     assert {r.doc_id: (r.text, r.n_chars) for r in out.collect()} == {i: (t, len(t)) for i, t in want.items()}
+    joined = quality.passing(docs, max_shipped=0)  # as if the common lines were too many to send
+    assert joined.columns == docs.columns and {r.doc_id: r.text for r in joined.collect()} == want
 
 
 def test_personal_data(spark):
     # Made-up names and numbers.
     texts = ["+1 (614) 555-8001, then 614-555-8001; order 123456789", "4111 1111 1111 1111 or 4111.1111.1111.1111",
-             "joe@mail.example.com is joe (at) mail.example.com", "1.2.3.4.5.6.7.8 256.1.1.1", None, "", "1" * 20000]
+             "joe@mail.example.com is joe (at) mail.example.com", "1.2.3.4.5.6.7.8 256.1.1.1", None, "", "1" * 20000,
+             "0" * 5000 + "1.1.1.1 " + "9" * 5000 + ".1.1.1"]
     frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     field = personal_data.fitted(spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet"))
     got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone, r.spans)
@@ -120,6 +144,8 @@ def test_personal_data(spark):
     assert got[0][:4] == (0, 0, 0, 1) and "123456789" not in [texts[0][int(a):int(b)] for _, a, b in
                                                              (s.split(":") for s in got[0][4].split(","))]
     assert got[4] == got[5] == got[6] == (0, 0, 0, 0, "")
+    assert got[7][:4] == (0, 1, 0, 0)
+    assert personal_data.find_personal_data(frame.limit(0), field).count() == 0
     plain = [r.text for r in personal_data.mask_personal_data(frame, field).orderBy("doc_id").collect()]
     assert plain[1:6] == ["<CARD> or <CARD>", "<EMAIL> is <EMAIL>", "<IP>.<IP> 256.1.1.1", None, ""]
 
@@ -148,6 +174,16 @@ def test_languages_of_held_out_documents(spark):
     assert {r.lang_pred for r in languages.identify_languages(odd, model).collect()} == {languages.UNKNOWN}
 
 
+def test_languages_with_long_documents_only(spark):
+    # Made-up words of two languages.
+    rows = [(i, ("the cat and the dog " if i % 2 else "le chat et le chien ") * 2000, "en" if i % 2 else "fr") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.fit(docs)
+    assert model.languages == ["en", "fr"]
+    assert {r.doc_id: r.lang_pred for r in languages.identify_languages(docs, model).collect()} == {i: l for i, _, l in rows}
+    assert languages.identify_languages(docs.limit(0), languages.fit(docs.limit(0))).count() == 0
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_stages(spark, tmp_path, empty):
     docs = spark.read.parquet(f"{sf_dir('odd')}/documents.parquet")
