@@ -1,8 +1,9 @@
 """Exact copies of documents, by content hash with a byte comparison.
 
-Texts are grouped by a 128-bit hash and, within a hash, by their bytes, so two
-texts that share a hash stay apart.  Copies are combined before the shuffle:
-however often a text occurs, each task sends it once.
+Documents are grouped by a 128-bit hash of their text.  Where a hash repeats, the
+texts themselves are compared, so two texts that share a hash stay apart.  Only
+those texts are shuffled, and copies are combined before: however often a text
+occurs, each task sends it once.
 """
 
 from __future__ import annotations
@@ -39,21 +40,20 @@ def exact_copies(docs: DataFrame, keep: str = "largest",
     text = F.coalesce(docs["text"], F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), hashed(text).alias("key"))
     best = F.max("doc_id") if keep == "largest" else F.min("doc_id")
-    groups = materialize(keyed.groupBy("key", "text")
-                         .agg(best.alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-                         .drop("text"), "copies")
-    shared = groups.groupBy("key").count().filter("count > 1").select("key")
+    size = F.count(F.lit(1)).alias("group_size")
+    groups = materialize(keyed.groupBy("key").agg(best.alias("keep_id"), size), "copies")
+    # Written, so that Spark knows how short the lists are when it joins them.
+    repeated = materialize(groups.filter("group_size > 1").select("key"), "repeated")
+    shared = materialize(keyed.join(repeated, "key", "left_semi").select("key", "text").distinct()
+                         .groupBy("key").count().filter("count > 1").select("key"), "shared")
     documents = keyed.select("doc_id", "key", F.sha2("text", 256).alias("text_sha256"))
-    if shared.isEmpty():
-        found = documents.join(groups, "key")
-    else:
-        # Different texts under one hash: their groups are told apart by the text of keep_id.
+    found = documents.join(groups, "key")
+    if not shared.isEmpty():
+        # Different texts under one hash.
         texts = keyed.join(shared, "key", "left_semi")
-        kept = texts.withColumnRenamed("doc_id", "keep_id").join(groups.select("keep_id", "group_size"), "keep_id")
-        apart = texts.join(kept, ["key", "text"]).select(
+        apart = texts.join(texts.groupBy("key", "text").agg(best.alias("keep_id"), size), ["key", "text"]).select(
             "doc_id", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-        single = groups.join(shared, "key", "left_anti")
-        found = documents.join(single, "key").unionByName(apart)
+        found = documents.join(groups.join(shared, "key", "left_anti"), "key").unionByName(apart.select(found.columns))
     return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
                         "text_sha256")
 
