@@ -19,7 +19,9 @@ texts count one by one, however short these are.
 
 Only hashes and counts leave the texts.  They are combined before each
 shuffle, so a line that stands in a third of all documents costs one row for
-each task and family.
+each task and family.  To take the lines out of the texts, the list of common
+lines goes to the workers if it is short enough, and otherwise each text is joined
+with the lines that it loses.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ MAX_REPEATED = 30  # percent
 WINDOW = 8
 MAX_LINE_DOCUMENTS = 50
 MIN_LEFT = 20  # percent
+# Most common lines sent to every worker, at 8 bytes each.
+MAX_SHIPPED = 1_000_000
 SYMBOLS = "[#*$%&|<>]"
 MARKS = ["mark_a", "mark_b", "mark_c", "mark_d"]
 VERDICT = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
@@ -133,8 +137,9 @@ def text_statistics(batch: pa.RecordBatch) -> pa.RecordBatch:
                                       list(columns))
 
 
-def boilerplate(stats: DataFrame, max_line_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
-    """(doc_id, hash, words) of every line to remove, from rows of STATS."""
+def boilerplate(stats: DataFrame, max_line_documents: int = MAX_LINE_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
+    """(host, hash) of all lines to remove, and (doc_id, hash, words) of the documents
+    that hold them, from rows of STATS."""
     lines = stats.select("doc_id", "host", F.explode("lines").alias("line")).select("doc_id", "host", "line.*")
     # Both lists are written, so that Spark knows they are short and needn't shuffle all lines to join them.
     frequent = materialize(lines.groupBy("host", "hash")
@@ -151,25 +156,24 @@ def boilerplate(stats: DataFrame, max_line_documents: int = MAX_LINE_DOCUMENTS)
     common = materialize(held.join(families, "doc_id").groupBy("host", "hash", "family").agg(F.lit(1).alias("one"))
                          .groupBy("host", "hash").agg(F.count("one").alias("families"))
                          .filter(F.col("families") > max_line_documents).select("host", "hash"), "lines")
-    return held.join(common, ["host", "hash"]).select("doc_id", "hash", "words")
+    return common, held.join(common, ["host", "hash"]).select("doc_id", "hash", "words")
 
 
-def verdicts(docs: DataFrame, host: str = "source", max_line_documents: int = MAX_LINE_DOCUMENTS,
-             min_words: int = MIN_WORDS, min_left: int = MIN_LEFT) -> DataFrame:
-    """The rows of ``quality_rules`` with ``removed_lines``, the hashes of the
-    lines to remove; null for documents without any."""
+def _judged(docs: DataFrame, host: str, max_line_documents: int, min_words: int, min_left: int
+            ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows of ``quality_rules``, and both results of ``boilerplate``."""
     rows = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                        F.coalesce("text", F.lit("")).alias("text"))
     stats = materialize(rows.mapInArrow(mapped(text_statistics, limit=4 << 20), STATS), "quality")
-    removed = (boilerplate(stats, max_line_documents).groupBy("doc_id")
-               .agg(F.sum("words").alias("n_removed_words"), F.collect_list("hash").alias("removed_lines")))
+    common, held = boilerplate(stats, max_line_documents)
+    removed = held.groupBy("doc_id").agg(F.sum("words").alias("n_removed_words"))
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     gone = F.coalesce("n_removed_words", F.lit(0))
-    return (stats.drop("lines", "host").join(removed, "doc_id", "left")
-            .withColumn("n_removed_words", gone).withColumn("base_failed", base_failed)
-            .withColumn("kept", ~F.col("base_failed")
-                        & (100 * (F.col("n_words") - F.col("n_removed_words")) >= min_left * F.col("n_words")))
-            .select(*VERDICT, "removed_lines"))
+    found = (stats.drop("lines", "host").join(removed, "doc_id", "left")
+             .withColumn("n_removed_words", gone).withColumn("base_failed", base_failed)
+             .withColumn("kept", ~F.col("base_failed")
+                         & (100 * (F.col("n_words") - F.col("n_removed_words")) >= min_left * F.col("n_words"))))
+    return found.select(VERDICT), common, held
 
 
 def quality_rules(docs: DataFrame, host: str = "source", max_line_documents: int = MAX_LINE_DOCUMENTS,
@@ -178,31 +182,68 @@ def quality_rules(docs: DataFrame, host: str = "source", max_line_documents: int
     n_dup_lines, n_repeat_words, base_failed, kept, n_removed_words.
 
     A missing text has no words.  Documents without a host count as one host.
-    All columns describe the text as it came, before lines are removed."""
-    return verdicts(docs, host, max_line_documents, min_words, min_left).select(VERDICT)
+    doc_id must be unique.  All columns describe the text as it came, before lines
+    are removed."""
+    return _judged(docs, host, max_line_documents, min_words, min_left)[0]
+
+
+def _line_keys(lines: pa.Array, hosts: np.ndarray) -> np.ndarray:
+    """One number for each line and the host that it stands in, given its hash."""
+    return _hashes(normalised(lines.dictionary)).view(np.int64)[np.asarray(lines.indices)] ^ hosts
+
+
+def without_lines(docs: DataFrame, common: DataFrame, held: DataFrame, host: str = "source",
+                  max_shipped: int = MAX_SHIPPED) -> DataFrame:
+    """The same rows and columns without the lines of ``boilerplate`` in ``text``."""
+    names = docs.columns
+    # The key of a line in its host, as _line_keys has it.
+    key = F.col("hash").bitwiseXOR(F.xxhash64("host"))
+    extra = "lines"
+    while extra in names:
+        extra += "_"
+    own = F.xxhash64(F.coalesce(docs[host].cast("string"), F.lit("")))
+    found = common.select(key.alias("key")).distinct().limit(max_shipped + 1).toArrow()["key"].combine_chunks()
+    if len(found) <= max_shipped:
+        shared = docs.sparkSession.sparkContext.broadcast(np.sort(np.asarray(found)))
+        rows = docs.withColumn(extra, own)
+    else:
+        lost = held.groupBy(F.col("doc_id").alias(extra + "id")).agg(F.collect_list("hash").alias(extra))
+        shared = None
+        rows = docs.join(lost, docs["doc_id"] == lost[extra + "id"], "left").select(*(docs[c] for c in names), extra)
 
-
-def remove_lines(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without the column ``removed_lines``, whose lines are
-    taken out of ``text``."""
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        column, gone = batch.column("text"), batch.column("removed_lines")
-        batch = batch.drop_columns(["removed_lines"])
-        some = np.flatnonzero(np.asarray(gone.is_valid()))
+        column, told = batch.column("text"), batch.column(extra)
+        batch = batch.drop_columns([extra])
+        lists = pc.split_pattern(pc.fill_null(column, "").cast(pa.large_string()), "\n")
+        lines, owner = lists.flatten().dictionary_encode(), np.asarray(pc.list_parent_indices(lists))
+        if shared is not None:
+            gone = np.isin(_line_keys(lines, np.asarray(told)[owner]), shared.value)
+        else:
+            # A document's number keeps its lines apart from those of others.
+            size = np.asarray(pc.fill_null(pc.list_value_length(told), 0))
+            mine = np.arange(len(batch), dtype=np.int64) << 40
+            gone = np.isin(_line_keys(lines, mine[owner]), np.asarray(told.flatten()) ^ np.repeat(mine, size))
+        some = np.unique(owner[gone])
         if not len(some):
             return batch
-        texts = column.to_pylist()
-        lists = pc.split_pattern(column.take(pa.array(some)).cast(pa.large_string()), "\n")
-        lines = lists.flatten().dictionary_encode()
-        hashes = _hashes(normalised(lines.dictionary)).view(np.int64)[np.asarray(lines.indices)].tolist()
-        at = 0
-        for i, parts, removed in zip(some, lists.to_pylist(), gone.take(pa.array(some)).to_pylist()):
-            removed = set(removed)
-            texts[i] = "\n".join(p for p, h in zip(parts, hashes[at:at + len(parts)]) if h not in removed)
-            at += len(parts)
+        texts, ends = column.to_pylist(), np.searchsorted(owner, np.arange(len(batch) + 1))
+        for i in some.tolist():
+            kept = np.flatnonzero(~gone[ends[i]:ends[i + 1]]).tolist()
+            parts = texts[i].split("\n")
+            texts[i] = "\n".join([parts[j] for j in kept])
         return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, column.type))
 
-    return docs.mapInArrow(mapped(step), docs.drop("removed_lines").schema)
+    return rows.mapInArrow(mapped(step), docs.schema)
+
+
+def passing(docs: DataFrame, host: str = "source", max_line_documents: int = MAX_LINE_DOCUMENTS,
+            min_words: int = MIN_WORDS, min_left: int = MIN_LEFT, max_shipped: int = MAX_SHIPPED) -> DataFrame:
+    """The rows of ``docs`` that pass the quality rules, without the lines that
+    their hosts repeat.  Missing texts stay missing."""
+    found, common, held = _judged(docs, host, max_line_documents, min_words, min_left)
+    # Written, so that Spark knows how short the list is and needn't shuffle the texts to join it.
+    rejected = materialize(found.filter("not kept").select("doc_id"), "rejected")
+    return without_lines(docs.join(rejected, "doc_id", "left_anti").select(docs.columns), common, held, host, max_shipped)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
