@@ -16,27 +16,19 @@ from pyspark.sql import functions as F
 from postflow.llm.exact_copies import exact_copies
 from postflow.llm.packing import document_pieces, pack
 from postflow.llm.personal_data import fitted, mask_personal_data
-from postflow.llm.quality import remove_lines, verdicts
+from postflow.llm.quality import passing
 from postflow.llm.simhash import near_copies
 from postflow.llm.tables import DOCUMENTS, tokenizer_file
-from postflow.session import materialize, scratch_path, scratch_removed
+from postflow.session import scratch_table
 from postflow.tables import load
 
 
-def written(spark: SparkSession, found: Callable[[], DataFrame]) -> DataFrame:
-    """The rows of ``found()``, written and read back.
-
-    A short list is then known to be short, so Spark needn't shuffle the texts
-    to join it, and what led to it can go."""
-    path = scratch_path(spark, "found")
-    with scratch_removed(spark):
-        found().write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def without(docs: DataFrame, dropped: Callable[[], DataFrame]) -> DataFrame:
-    """``docs`` but for the doc_ids of ``dropped()``."""
-    gone = written(docs.sparkSession, lambda: dropped().select("doc_id"))
+    """``docs`` but for the doc_ids of ``dropped()``.
+
+    The list is written first.  Spark then knows how long it is, and needn't
+    shuffle the texts to join a short one."""
+    gone, _ = scratch_table(docs.sparkSession, lambda: dropped().select("doc_id"), "dropped")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -48,10 +40,7 @@ def with_length(docs: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules, without the lines that
     their hosts repeat; n_chars follows the text."""
-    found = written(spark, lambda: verdicts(docs).filter("not kept or removed_lines is not null")
-                    .select("doc_id", "kept", "removed_lines"))
-    kept = docs.join(found, "doc_id", "left").filter(F.coalesce("kept", F.lit(True)))
-    return with_length(remove_lines(kept.select(*docs.columns, "removed_lines")))
+    return with_length(passing(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -84,8 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; one row per packed piece."""
-    docs = load(spark, data_dir, DOCUMENTS)
+    """Apply all stages to the documents of a folder; one row per packed piece.
+
+    What a stage wrote is removed once the next one has been written."""
+    docs, remove = load(spark, data_dir, DOCUMENTS), None
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, data_dir), "pipeline")
+        before = remove
+        docs, remove = scratch_table(spark, lambda: stage(spark, docs, data_dir), "pipeline")
+        if before:
+            before()
     return STAGES[-1][1](spark, docs, data_dir)
