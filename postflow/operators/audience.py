@@ -62,6 +62,11 @@ def audience_profile(rows: DataFrame) -> DataFrame:
     """All five dimensions in one pass: (target_mid, hour, dimension, value, n).
 
     ``rows`` come from :func:`spreaders` with a ``moods`` array column."""
+    return profile(rows, "target_mid", "hour")
+
+
+def profile(rows: DataFrame, *keys: str) -> DataFrame:
+    """(*keys, dimension, value, n) over flat posts with a ``moods`` array column."""
     pairs = []
     for dim in DIMENSIONS[:-1]:
         value, keep = dimension_value(dim)
@@ -70,6 +75,6 @@ def audience_profile(rows: DataFrame) -> DataFrame:
     moods = F.transform(F.col("moods"), lambda m: F.struct(F.lit("mood").alias("dimension"),
                                                            m.alias("value")))
     cells = F.concat(F.filter(F.array(*pairs), lambda p: p.isNotNull()), moods)
-    return (rows.select("target_mid", "hour", F.inline(cells))
-            .groupBy("target_mid", "hour", "dimension", "value")
+    return (rows.select(*keys, F.inline(cells))
+            .groupBy(*keys, "dimension", "value")
             .agg(F.count(F.lit(1)).alias("n")))

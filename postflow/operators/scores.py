@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -36,9 +36,8 @@ def running_moments(counts: DataFrame) -> DataFrame:
         F.sum(F.col("n") * F.col("n")).over(upto).alias("total_sq"))
 
 
-def _num_var():
-    k, x = F.col("periods").cast(_EXACT), F.col("n").cast(_EXACT)
-    s, q = F.col("total").cast(_EXACT), F.col("total_sq").cast(_EXACT)
+def _num_var(periods="periods", n="n", total="total", total_sq="total_sq"):
+    k, x, s, q = ((F.col(c) if isinstance(c, str) else c).cast(_EXACT) for c in (periods, n, total, total_sq))
     return k * x - s, k * q - s * s
 
 
@@ -55,3 +54,26 @@ def bursts(scores: DataFrame, threshold: float = 1.0, min_count: int = 1) -> Dat
     num, var = _num_var()
     t2 = F.lit(Decimal(repr(float(threshold))) ** 2)
     return scores.filter((num * num > t2 * var) & (F.col("n") >= min_count))
+
+
+def burst_revisions(counts: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """(word, hour, change, early_n, n, early_zscore, zscore) of word-hours that burst
+    by only one of two counts.
+
+    ``counts`` holds (word, hour, early_n, n): posts that had arrived when the hour
+    was first reported, and all that have by now.  Both views are scored in one pass.
+    ``change`` is ``added`` or ``withdrawn``."""
+    upto = Window.partitionBy("word").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t2 = F.lit(Decimal(repr(float(threshold))) ** 2)
+
+    def view(name: str, score: str, flag: str) -> list[Column]:
+        n = F.col(name)
+        first = F.min(F.when(n > 0, F.col("hour"))).over(upto)
+        num, var = _num_var(hour_index(F.col("hour")) - hour_index(first) + 1, n, F.sum(n).over(upto), F.sum(n * n).over(upto))
+        return [F.when((n > 0) & (var != 0), num.cast("double") / F.sqrt(var.cast("double"))).alias(score),
+                F.coalesce((n > 0) & (num * num > t2 * var), F.lit(False)).alias(flag)]
+
+    both = counts.select("word", "hour", "early_n", "n", *view("early_n", "early_zscore", "early"), *view("n", "zscore", "now"))
+    return both.filter(F.col("early") != F.col("now")).select(
+        "word", "hour", F.when(F.col("now"), "added").otherwise("withdrawn").alias("change"),
+        "early_n", "n", "early_zscore", "zscore")

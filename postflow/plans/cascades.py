@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow import tables
-from postflow.operators import cascades, signals, store
+from postflow.operators import cascades, rankings, signals, store
 from postflow.session import materialize
 from postflow.sources.feed import flat_posts as flatten
 
@@ -73,6 +73,29 @@ def cascade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascades.cascade_summary(edges, cascades.ancestors(spark, edges))
 
 
+def hot_posts(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """(day, rank, mid, reposts, text): each day's ``k`` most reposted posts."""
+    ranked = rankings.top(rankings.daily_reposts(cascade_counts(spark, data_dir)), ["day"], "reposts", k)
+    return rankings.with_texts(ranked, tables.statuses(spark, data_dir, embedded=None)) \
+        .select("day", "rank", "mid", "reposts", "text")
+
+
+def key_spreaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """(original_mid, rank, mid, reach, share, text): the ``k`` reposts of each post
+    through which most others came."""
+    edges = cascades.edges_of(_nodes(spark, tables.statuses(spark, data_dir)))
+    reach = rankings.reach(edges, cascades.ancestors(spark, edges))
+    return rankings.with_texts(rankings.top(reach, ["original_mid"], "reach", k),
+                               tables.statuses(spark, data_dir, embedded=None)) \
+        .select("original_mid", "rank", "mid", "reach", "share", "text")
+
+
+def crawl_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(mid, reposts, has_copy): posts still to be fetched."""
+    statuses = tables.statuses(spark, data_dir)
+    return rankings.missing_posts(statuses, _pairs(spark, statuses))
+
+
 def series_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One update signal per touched series per arrival hour."""
     statuses = tables.statuses(spark, data_dir)
@@ -250,3 +273,33 @@ SELECT batch_hour, mid, hour, closed FROM (
   FROM cand)
 WHERE rn = 1
 """
+
+# The text of every post in the store: its last arrival, else the first embedded copy.
+_TEXTS_SQL = f"""
+  SELECT mid, text FROM ({CURRENT_POSTS_SQL}) UNION ALL SELECT mid, text FROM ({BACKFILL_ORIGINALS_SQL})
+"""
+
+HOT_POSTS_SQL = f"""
+WITH d AS (SELECT CAST(hour AT TIME ZONE 'UTC' AS DATE) AS day, mid, CAST(sum(reposts) AS BIGINT) AS reposts
+           FROM ({CASCADE_COUNTS_SQL}) GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY reposts DESC, mid) AS rank FROM d)
+SELECT day, rank, mid, reposts, text FROM k LEFT JOIN ({_TEXTS_SQL}) USING (mid) WHERE rank <= 50
+"""
+
+KEY_SPREADERS_SQL = "WITH RECURSIVE " + _ANCESTORS_SQL.lstrip().removeprefix("WITH ") + f""",
+t AS (SELECT o.original, a.ancestor_mid AS mid, count(*) AS reach
+      FROM anc a JOIN e o ON o.mid = a.mid JOIN e s ON s.mid = a.ancestor_mid AND s.original = o.original
+      WHERE a.ancestor_mid <> o.original GROUP BY ALL),
+n AS (SELECT original, count(*) AS reposts FROM e GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY original ORDER BY reach DESC, mid) AS rank FROM t)
+SELECT original AS original_mid, rank, mid, reach, reach / reposts AS share, text
+FROM k JOIN n USING (original) LEFT JOIN ({_TEXTS_SQL}) USING (mid) WHERE rank <= 10
+"""
+
+CRAWL_LIST_SQL = f"""
+SELECT ancestor_mid AS mid, count(DISTINCT mid) AS reposts,
+       ancestor_mid IN (SELECT mid FROM ({BACKFILL_ORIGINALS_SQL})) AS has_copy
+FROM ({REPOST_ANCESTORS_SQL})
+WHERE ancestor_mid NOT IN (SELECT mid FROM statuses WHERE mid IS NOT NULL)
+GROUP BY 1
+"""

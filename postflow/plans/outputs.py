@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postflow import tables
 from postflow.operators import cascades, segments, signals, store
-from postflow.plans import audience, words
+from postflow.plans import audience, cascades as cascades_plans, words
 from postflow.session import materialize, scratch_path, scratch_removed
 from postflow.streaming.runner import latest_version, versions, write_version
 
@@ -111,15 +111,24 @@ def run_event_topics(spark: SparkSession, data_dir: str, out: str) -> dict[str,
                              by_day="hour")}
 
 
+@leaves_no_scratch
+def run_crawl_list(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
+    """Posts still to be fetched, as messages (key, value) with the mid as key."""
+    wanted = cascades_plans.crawl_list(spark, data_dir)
+    return {"messages": _write(wanted.select(F.col("mid").alias("key"), F.to_json(F.struct("*")).alias("value")),
+                               f"{out}/crawl-list")}
+
+
 @leaves_no_scratch
 def run_segmentation(spark: SparkSession, data_dir: str, out: str,
                      upto_seq: int | None = None) -> dict[str, str]:
     """Deliver the segments of all signals since the last run, and save progress.
 
-    Each run adds a folder named for its last signal to ``segments`` and
-    ``progress``; earlier runs stay as they are, and a run repeated after a
-    failure replaces its own.  The first run starts from the folder's saved
-    progress.  ``upto_seq`` ends a run before the last signal."""
+    Each run adds a folder to ``segments`` and ``progress``.  Segments are filed
+    under the signal that the run before ended with, so a run repeated after a
+    failure replaces its own, also if more signals have come in since.  Saved progress
+    comes last and is filed under the run's own last signal.  The first run starts
+    from the progress in ``data_dir``.  ``upto_seq`` ends a run before the last signal."""
     signals = tables.curve_signals(spark, data_dir)
     if upto_seq is not None:
         signals = signals.filter(F.col("seq") <= upto_seq)
@@ -133,7 +142,7 @@ def run_segmentation(spark: SparkSession, data_dir: str, out: str,
     new = signals.filter(F.col("seq") > max(earlier)) if earlier else signals
     # Written once: both the segments and the progress are read from it.
     done = materialize(segments.deliveries(tables.repost_curves(spark, data_dir), new, old), "segmentation")
-    write_version(segments.explode_deliveries(done), paths["segments"], last)
+    write_version(segments.explode_deliveries(done), paths["segments"], max(earlier, default=-1))
     advanced = done.select("mid", "segmented_until")
     write_version(old.join(advanced.select("mid"), "mid", "left_anti").unionByName(advanced),
                   paths["progress"], last)

@@ -7,8 +7,12 @@ returns the result DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postflow import tables
+from postflow.functions.arrays import explode_items
+from postflow.functions.time import hour_of
+from postflow.functions.tokens import words as split_words
 from postflow.operators import graph, scores, topics, words
 from postflow.session import materialize
 
@@ -51,6 +55,19 @@ def keyword_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("word", "hour", "n", "zscore")
 
 
+def burst_revisions(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
+    """Bursts to add to those first reported, or to withdraw, now that posts later
+    than ``delay`` after their hour have arrived."""
+    posts = tables.statuses(spark, data_dir).filter(F.col("created_at").isNotNull())
+    hour = hour_of(F.col("created_at"))
+    in_time = F.col("arrived_at") < hour + F.expr("interval 1 hour") + F.expr(f"interval {delay}")
+    used = explode_items(posts.select(hour.alias("hour"), in_time.alias("in_time"),
+                                      F.array_distinct(split_words(F.col("text"))).alias("words")),
+                         "words", "word", "hour", "in_time")
+    counts = used.groupBy("word", "hour").agg(F.count_if("in_time").alias("early_n"), F.count(F.lit(1)).alias("n"))
+    return scores.burst_revisions(words.drop_stop_words(counts, tables.stop_words(spark, data_dir)), THRESHOLD)
+
+
 def word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """(hour, word, vertex_id): each hour's distinct words as vertices."""
     return graph.vocabulary(_sets(spark, data_dir))
@@ -174,3 +191,25 @@ SELECT a.hour, a.word AS src, b.word AS dst, count(*) AS weight
 FROM kept a JOIN kept b ON a.seq = b.seq AND a.word < b.word
 GROUP BY ALL
 """
+
+# Both views of every word-hour, scored as in KEYWORD_BURSTS_SQL.
+BURST_REVISIONS_SQL = _WORDS_SQL + """,
+late AS (SELECT seq FROM statuses
+         WHERE arrived_at >= date_trunc('hour', created_at) + INTERVAL 1 HOUR + INTERVAL 1 DAY),
+x AS (SELECT 'final' AS view, word, hour, count(*) AS n FROM kept GROUP BY ALL
+      UNION ALL
+      SELECT 'early', word, hour, count(*) FROM kept WHERE seq NOT IN (SELECT seq FROM late) GROUP BY ALL),
+m AS (
+  SELECT view, word, hour, n, CAST((epoch(hour) - epoch(min(hour) OVER w)) / 3600 + 1 AS HUGEINT) AS k,
+         CAST(sum(n) OVER w AS HUGEINT) AS s, CAST(sum(n * n) OVER w AS HUGEINT) AS q
+  FROM x
+  WINDOW w AS (PARTITION BY view, word ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+z AS (
+  SELECT view, word, hour, n, (k * n - s) * (k * n - s) > k * q - s * s AS flagged,
+         CASE WHEN k * q - s * s <> 0 THEN CAST(k * n - s AS DOUBLE) / sqrt(CAST(k * q - s * s AS DOUBLE)) END AS zscore
+  FROM m)
+SELECT word, hour, CASE WHEN f.flagged THEN 'added' ELSE 'withdrawn' END AS change,
+       coalesce(e.n, 0) AS early_n, coalesce(f.n, 0) AS n, e.zscore AS early_zscore, f.zscore
+FROM (FROM z WHERE view = 'final') f FULL JOIN (FROM z WHERE view = 'early') e USING (word, hour)
+WHERE coalesce(f.flagged, false) <> coalesce(e.flagged, false)
+"""
