@@ -136,8 +136,11 @@ def run_segmentation(spark: SparkSession, data_dir: str, out: str,
     last = signals.agg(F.max("seq")).first()[0]
     if last is None:
         return paths
+    done = versions(spark, paths["progress"])
+    if done and done[-1] > last:  # a later run has delivered these already
+        return paths
     before = latest_version(spark, paths["progress"], last, PROGRESS_SCHEMA)
-    earlier = [v for v in versions(spark, paths["progress"]) if v < last]
+    earlier = [v for v in done if v < last]
     old = before if earlier else tables.seg_progress(spark, data_dir).select("mid", "segmented_until")
     new = signals.filter(F.col("seq") > max(earlier)) if earlier else signals
     # Written once: both the segments and the progress are read from it.

@@ -13,6 +13,7 @@ JVM; the types that its fields really have are checked before they are read.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,11 @@ _JSON_TYPES = {T.StringType: "STRING", T.LongType: "BIGINT", T.BooleanType: "BOO
 # The platform layout, e.g. "Mon Mar 04 08:10:00 +0800 2024".
 PLATFORM_TIME = r"\A(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}\z"
 PLATFORM_FORMAT = "MMM dd HH:mm:ss Z yyyy"
-# ISO 8601 with a required offset, e.g. "2024-03-04T00:10:00Z" or "...+08:00".
-ISO_TIME = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
+# ISO 8601 with a required offset, e.g. "2024-03-04T00:10:00Z", "2024-03-04T08:10+08:00"
+# or "20240304T001000Z", and its parts: date, hour, minute, second and offset.
+ISO_TIME = (r"\A(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?|\d{8}T\d{4}(\d{2}(\.\d{1,9})?)?)"
+            r"(Z|[+-]\d{2}(:?\d{2})?)\z")
+ISO_PARTS = r"\A(\d{4})-?(\d{2})-?(\d{2}).(\d{2}):?(\d{2}):?([\d.]*)(.*)\z"
 
 # JSON white space: space, tab, line feed, carriage return.
 _JSON_WS = r"[ \t\n\r]*"
@@ -78,7 +82,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def _parse_time(s: Column) -> Column:
     platform = F.try_to_timestamp(F.substring(s, 5, 1 << 20), F.lit(PLATFORM_FORMAT))
-    iso = F.try_to_timestamp(s)
+    # Seconds can be left out; Spark wants them.
+    full = F.regexp_replace(F.regexp_replace(s, ISO_PARTS, "$1-$2-$3T$4:$5:$6$7"), ":(?=[Z+-])", ":00")
+    iso = F.try_to_timestamp(full)
     return (F.when(s.rlike(PLATFORM_TIME), platform)
             .when(s.rlike(ISO_TIME), iso))
 
@@ -106,13 +112,15 @@ def decode(lines: DataFrame) -> DataFrame:
     Output keeps every input column plus ``post`` (the decoded struct, its
     times parsed to UTC timestamps) and ``accepted``.
     """
-    # The parser stops after one value.  Inside an array, whatever else the
-    # line holds is an error or a second element.
-    body = F.concat(F.lit("["), F.regexp_replace(F.col("line"), r"\A\x{FEFF}", ""), F.lit("]"))
+    # The parser stops after one value.  Inside an array that ends with a mark that
+    # no line can know, whatever else the line holds is an error, adds an element or
+    # keeps the mark from being the second and last one.
+    mark = uuid.uuid4().hex
+    body = F.concat(F.lit("["), F.regexp_replace(F.col("line"), r"\A\x{FEFF}", ""), F.lit(f',"{mark}"]'))
     parsed = lines.withColumn("_v", F.try_parse_json(body))
     v = F.col("_v")
     one = F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith(_JSON_TYPES[T.StructType]) \
-        & F.try_variant_get(v, "$[1]", "variant").isNull()
+        & (F.try_variant_get(v, "$[1]", "string") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull()
     parsed = parsed.select(*lines.columns, F.inline(F.array(F.struct(
         F.try_variant_get(v, "$[0]", WIRE_SCHEMA.simpleString()).alias("_w"),
         (one & _typed(v, "$[0]", WIRE_SCHEMA)).alias("_ok")))))

@@ -96,11 +96,15 @@ def test_hand_cases(spark):
     wrong = ['{"id":1,"mid":123}', '{"mid":["a"]}', '{"text":{"a":1}}', '{"text":true}', '{"source":{"name":5}}',
              '{"retweeted_status":{"mid":7}}', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1} trailing }',
              "{'id':1}", '{"id":1.0}', '[{"id":1}]', '{"user":{"verified":"true"}}',
-             '{"created_at":"Xxx Mar 04 08:10:00 +0800 2024"}']
+             '{"created_at":"Xxx Mar 04 08:10:00 +0800 2024"}', '{"id":1}]', '{"id":1}],[{"id":2}', '{"id":1},null',
+             '{"created_at":"2024-03-04T08:10"}', '{"created_at":"2024-0304T08:10Z"}', '{"created_at":"20240304T99Z"}']
     bad = spark.createDataFrame([("f", i, s) for i, s in enumerate(wrong)], df.schema)
     assert archive.parse_posts(bad).count() == 0 and archive.rejected_lines(bad).count() == len(wrong)
     times = {r.created_at for r in archive.parse_posts(df).collect() if r.created_at}
     assert times == {dt.datetime(2024, 3, 4, 0, 10)}
+    written = ["2024-03-04T00:10Z", "20240304T001000Z", "20240304T0810+0800", "2024-03-04 08:10:00.000+08", "2024-03-04T08:10+08:00"]
+    same = spark.createDataFrame([("f", i, f'{{"created_at":"{t}"}}') for i, t in enumerate(written)], df.schema)
+    assert [r.created_at for r in archive.parse_posts(same).collect()] == [dt.datetime(2024, 3, 4, 0, 10)] * len(written)
 
 
 def test_read_archive_numbers_lines(spark, tmp_path):

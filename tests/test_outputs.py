@@ -1,6 +1,9 @@
 """Batch runs write tables that read back as the jobs' results."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
 
 from postflow import tables
 from postflow.session import checkpoint_root
@@ -70,6 +73,37 @@ def test_segmentation_runs_continue_each_other(spark, tmp_path):
     assert all(new[m] == t if m not in signalled else new[m] >= t for m, t in old.items())
 
 
+def test_segmentation_repeated_after_a_failure(spark, tmp_path, monkeypatch):
+    folder = sf_dir()
+    seqs = sorted(r.seq for r in tables.curve_signals(spark, folder).select("seq").collect())
+    want = rows_of(spark.read.parquet(outputs.run_segmentation(spark, folder, str(tmp_path / "whole"))["segments"]).drop("version"))
+    out, write = str(tmp_path / "cut"), outputs.write_version
+
+    def broken(df, path, version):
+        if path.endswith("progress"):
+            raise OSError("made up")
+        write(df, path, version)
+
+    for at in (len(seqs) // 3, len(seqs) // 2):  # the run fails between its two writes, then more signals come
+        monkeypatch.setattr(outputs, "write_version", broken)
+        with pytest.raises(OSError):
+            outputs.run_segmentation(spark, folder, out, upto_seq=seqs[at])
+        monkeypatch.setattr(outputs, "write_version", write)
+        outputs.run_segmentation(spark, folder, out, upto_seq=seqs[at + 10])
+    paths = outputs.run_segmentation(spark, folder, out)
+    outputs.run_segmentation(spark, folder, out, upto_seq=seqs[5])  # delivered long ago
+    assert rows_of(spark.read.parquet(paths["segments"]).drop("version")) == want
+
+
+def test_jobs_side_by_side_keep_their_scratch(spark, tmp_path):
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(outputs.run_cascades, spark, sf_dir(), str(tmp_path / "cascades")),
+                pool.submit(outputs.run_event_topics, spark, sf_dir(), str(tmp_path / "topics"))]
+        paths = {name: path for run in runs for name, path in run.result().items()}
+    same(spark, paths["series"], cascades.cascade_counts(spark, sf_dir()))
+    same(spark, paths["topics"], words.event_topics(spark, sf_dir()))
+
+
 def test_runs_leave_no_scratch(spark, tmp_path):
     root = checkpoint_root(spark).removeprefix("file:")
     before = set(os.listdir(root))
