@@ -29,11 +29,13 @@ def series_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """(seq, mid, hour, reposts): each signal's stored points in [lo, hi].
 
-    Series are grouped into one point array per mid before the join, so a
-    hot series is one row on its side of the join however many signals
-    reach it."""
+    Points that no signal asks for are dropped first.  The rest is grouped into one
+    array per mid before the join, so a hot series is one row on its side of the join
+    however many signals reach it."""
     bounds = series_bounds(spark, data_dir)
-    pts = seg.series_points(tables.repost_curves(spark, data_dir))
+    span = bounds.groupBy("mid").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    curves = tables.repost_curves(spark, data_dir)
+    pts = seg.series_points(curves.join(span, "mid").filter(F.col("hour").between(F.col("lo"), F.col("hi"))))
     joined = bounds.join(pts, "mid")
     return joined.select("seq", "mid", F.explode(
         seg.in_range(F.col("pts"), F.col("lo"), F.col("hi"))).alias("p")) \

@@ -3,6 +3,7 @@ import pytest
 from postflow import tables
 from postflow.operators.moods import mood_tagger
 from postflow.plans import audience as plans
+from postflow.sources import lexicon
 from tests.conftest import assert_same, rows_of, sf_dir
 
 CASES = [
@@ -32,3 +33,10 @@ def test_long_lexicons_find_the_same_moods(spark, sf):
     shipped = rows_of(mood_tagger(lexicon)(posts))
     assert rows_of(mood_tagger(lexicon, max_shipped=0)(posts)) == shipped
     assert any(moods for _, _, moods in shipped)
+
+
+def test_read_term_file(spark, tmp_path):
+    # A made-up term file with both kinds of line ends, an empty line and a trailing space.
+    (tmp_path / "terms.txt").write_bytes("one\r\n\r\ntwo \nthree\r\n".encode())
+    got = lexicon.read_term_file(spark, str(tmp_path / "terms.txt"))
+    assert [tuple(r) for r in got.collect()] == [(1, "one"), (2, ""), (3, "two "), (4, "three")]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from postflow import tables
 from postflow.operators import segments as seg
 from postflow.plans import segments as plans
 from tests.conftest import rows_of, sf_dir
@@ -110,3 +111,23 @@ def test_segment_progress(spark, sf):
     got = {r.mid: r.segmented_until.replace(tzinfo=dt.timezone.utc).timestamp()
            for r in plans.segment_progress(spark, folder).collect()}
     assert got == want
+
+
+def test_bounded_segments_keep_every_point_within_the_error(spark):
+    points = {}
+    for r in tables.repost_curves(spark, sf_dir()).distinct().collect():
+        points.setdefault(r.mid, {})[r.hour] = r.reposts
+    chains = {}
+    for r in plans.segments_bounded(spark, sf_dir()).collect():
+        chains.setdefault(r.mid, []).append(r)
+    assert set(chains) == set(points)
+    for mid, chain in chains.items():
+        chain.sort(key=lambda r: (r.start_hour, r.end_hour))
+        assert chain[0].start_hour == min(points[mid]) and chain[-1].end_hour == max(points[mid])
+        assert all(a.end_hour == b.start_hour for a, b in zip(chain, chain[1:]))
+        for r in chain:
+            hours = (r.end_hour - r.start_hour).total_seconds() or 1
+            for hour, n in points[mid].items():
+                if r.start_hour <= hour <= r.end_hour:
+                    line = r.start_count + (r.end_count - r.start_count) * (hour - r.start_hour).total_seconds() / hours
+                    assert abs(n - line) <= 10 + 1e-6
