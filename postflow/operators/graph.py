@@ -130,11 +130,17 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     return leaves.unionByName(roots).distinct()
 
 
-def small_components(edges: DataFrame, min_size: int, max_size: int,
+def pairs_of(edges: DataFrame, *keys: str) -> DataFrame:
+    """(*keys, a, b) with a < b, once for each pair of different words that an edge joins."""
+    return (edges.select(*keys, F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+            .filter(F.col("a") != F.col("b")).distinct())
+
+
+def small_components(pairs: DataFrame, min_size: int, max_size: int,
                      keys: tuple[str, ...] = ("hour",)) -> DataFrame:
     """(*keys, topic, size, words) for the components of min_size..max_size
     words of each graph (one graph per value of ``keys``), without labelling
-    the large components.
+    the large components.  ``pairs`` are those of :func:`pairs_of`.
 
     A component of at most k words has every degree below k and diameter at
     most k - 1.  So a vertex of degree >= k, or next to one, is settled at
@@ -149,8 +155,7 @@ def small_components(edges: DataFrame, min_size: int, max_size: int,
     remainder of the graph."""
     keys = list(keys)
     cap = max_size + 1
-    pairs = materialize(edges.select(*keys, F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-                        .filter(F.col("a") != F.col("b")).distinct())
+    pairs = materialize(pairs)
     sym = pairs.select(*keys, F.col("a").alias("v"), F.col("b").alias("u")).unionByName(
         pairs.select(*keys, F.col("b").alias("v"), F.col("a").alias("u")))
     degree = materialize(sym.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("deg")))

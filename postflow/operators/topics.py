@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators.graph import heavy_edges, small_components, star_edges
+from postflow.operators.graph import heavy_edges, pairs_of, small_components, star_edges
 
 
 def extract_topics(spark: SparkSession, edges: DataFrame, rounds: int = 10,
@@ -37,10 +37,10 @@ def extract_topics(spark: SparkSession, edges: DataFrame, rounds: int = 10,
     weight_step, the bar of round 1."""
     bars = F.filter(F.sequence(F.lit(0), F.lit(rounds - 1)),
                     lambda r: F.col("weight") >= F.lit(min_weight) + r * F.lit(weight_step))
-    layered = edges.select("hour", "src", "dst", F.explode(bars).alias("round"))
+    # Weighted edges are pairs already, so only the first links may repeat.
+    layered = edges.select("hour", F.col("src").alias("a"), F.col("dst").alias("b"), F.explode(bars).alias("round"))
     if first_links is not None:
-        layered = layered.filter(F.col("round") > 0).unionByName(
-            first_links.select("hour", "src", "dst", F.lit(0).alias("round")))
+        layered = layered.filter(F.col("round") > 0).unionByName(pairs_of(first_links, "hour").withColumn("round", F.lit(0)))
     comps = small_components(layered, min_size, max_size, keys=("hour", "round"))
     first = (comps.select("hour", "round", F.explode("words").alias("word"))
              .groupBy("hour", "word").agg(F.min("round").alias("first_round")))
