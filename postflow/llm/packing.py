@@ -31,6 +31,9 @@ from postflow.session import materialize
 
 MAX_TOKENS = 2048
 GROUP_PIECES = 20_000
+# Weights of tokens, documents and attention cost.  Tokens decide; among sequences that
+# would be filled equally well, the other two do.
+WEIGHTS = (1.0, 0.001, 0.001)
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -59,7 +62,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKE
 
 
 def best_fit(lengths: Sequence[int], capacity: Sequence[float],
-             weights: Sequence[float] = (1.0, 0.0, 0.0), rule: str = "norm"
+             weights: Sequence[float] = WEIGHTS, rule: str = "norm"
              ) -> tuple[np.ndarray, np.ndarray]:
     """Place pieces of these lengths; gives each one's sequence and offset.
 
@@ -118,7 +121,7 @@ def best_fit(lengths: Sequence[int], capacity: Sequence[float],
 
 
 def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS, max_documents: int | None = None,
-         max_attention: int | None = None, weights: Sequence[float] = (1.0, 0.0, 0.0),
+         max_attention: int | None = None, weights: Sequence[float] = WEIGHTS,
          rule: str = "norm", group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add (sequence_id, offset) to rows of PIECE_SCHEMA.
 

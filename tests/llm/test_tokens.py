@@ -103,3 +103,23 @@ def test_best_fit_is_tight():
     sizes = np.random.default_rng(1).integers(1, 1000, 3000)
     sequence, _ = packing.best_fit(sizes, (2048, 2048, 2048 ** 2))
     assert sequence.max() + 1 <= np.ceil(sizes.sum() / 2048) + 1
+
+
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+@pytest.mark.parametrize("capacity", [(64, 64, 64 ** 2), (64, 5, 64 ** 2), (64, 64, 3000)])
+def test_every_piece_goes_where_it_fits_best(rule, capacity):
+    lengths = np.random.default_rng(4).integers(1, 50, 400)
+    sequence, offset = packing.best_fit(lengths, capacity, rule=rule)
+    cap, weights = np.array(capacity, float), np.array(packing.WEIGHTS)
+    rooms: dict[int, np.ndarray] = {}
+    for i in np.argsort(-lengths, kind="stable").tolist():
+        need = np.array([lengths[i], 1, lengths[i] ** 2], float)
+        score = lambda room: ((weights * ((room - need) / cap) ** 2).sum() if rule == "norm"
+                              else -(weights * (need / cap) * (room / cap)).sum())
+        scores = {s: score(room) for s, room in rooms.items() if (room >= need).all()}
+        assert (sequence[i] in rooms) == bool(scores)  # a new one only if none fits
+        if scores:
+            assert scores[sequence[i]] <= min(scores.values()) + 1e-12
+        room = rooms.get(sequence[i], cap)
+        assert offset[i] == cap[0] - room[0]
+        rooms[sequence[i]] = room - need
