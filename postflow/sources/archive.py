@@ -52,12 +52,12 @@ ISO_TIME = (r"\A(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?|\d{8}T\d{
             r"(Z|[+-]\d{2}(:?\d{2})?)\z")
 ISO_PARTS = r"\A(\d{4})-?(\d{2})-?(\d{2}).(\d{2}):?(\d{2}):?([\d.]*)(.*)\z"
 
-# JSON white space: space, tab, line feed, carriage return.
-_JSON_WS = r"[ \t\n\r]*"
+# Files that the batch loader reads at once, and posts between two of its progress lines.
+FILES_AT_ONCE, PROGRESS_EVERY = 256, 10_000
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read every line of the archive folder as (path, line_no, line).
+def read_archive(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read every line of the archive folder, or of some files, as (path, line_no, line).
 
     Lines split on ``\\n`` only, so a trailing ``\\r`` stays in the line.
     Large files are split across tasks; line numbers are rebuilt from each
@@ -193,7 +193,7 @@ def load_report(lines: DataFrame) -> DataFrame:
                  F.count_if(~F.col("accepted")).alias("rejected"))
 
 
-def publish_posts(posts: DataFrame, path: str, topic: str = "retweet") -> None:
+def publish_posts(posts: DataFrame, path: str, topic: str = "retweet", mode: str = "overwrite") -> None:
     """Write posts as JSON messages under ``path/topic=<topic>``.
 
     The file sink stands in for a message topic: each message is the post's
@@ -201,25 +201,31 @@ def publish_posts(posts: DataFrame, path: str, topic: str = "retweet") -> None:
     """
     message = F.to_json(F.struct(*[c for c in posts.columns if c not in ("topic",)]))
     (posts.select(F.lit(topic).alias("topic"), message.alias("value"))
-     .write.mode("overwrite").partitionBy("topic").text(path))
+     .write.mode(mode).partitionBy("topic").text(path))
 
 
-def replay_archive(spark: SparkSession, archive_dir: str, out_dir: str,
-                   rejects_dir: str) -> dict[str, int]:
+def replay_archive(spark: SparkSession, archive_dir: str, out_dir: str, rejects_dir: str,
+                   files_at_once: int = FILES_AT_ONCE, progress_every: int = PROGRESS_EVERY) -> dict[str, int]:
     """The batch loader: read the archive, publish accepted posts, set the
-    rejected lines aside and report both counts.  A rerun replaces its output."""
-    lines = read_archive(spark, archive_dir)
-    decoded = decode(lines).persist()
-    try:
-        accepted = decoded.filter("accepted").select(
-            "path", "line_no", *flat_fields(F.col("post")))
-        publish_posts(accepted, out_dir)
-        decoded.filter(~F.col("accepted")).select("path", "line_no", "line") \
-            .write.mode("overwrite").parquet(rejects_dir)
-        row = decoded.agg(F.count_if(F.col("accepted")).alias("loaded"),
-                          F.count_if(~F.col("accepted")).alias("rejected")).first()
-    finally:
-        decoded.unpersist()
-    report = {"loaded": int(row["loaded"]), "rejected": int(row["rejected"])}
+    rejected lines aside and report both counts.  A rerun replaces its output.
+
+    Files are loaded ``files_at_once`` at a time.  Progress is logged whenever the
+    posts loaded so far pass a multiple of ``progress_every``."""
+    files = sorted(spark.read.text(archive_dir).inputFiles())
+    report = {"loaded": 0, "rejected": 0}
+    for at in range(0, len(files), files_at_once):
+        mode = "append" if at else "overwrite"
+        decoded = decode(read_archive(spark, files[at:at + files_at_once])).persist()
+        try:
+            publish_posts(decoded.filter("accepted").select("path", "line_no", *flat_fields(F.col("post"))), out_dir, mode=mode)
+            decoded.filter(~F.col("accepted")).select("path", "line_no", "line").write.mode(mode).parquet(rejects_dir)
+            row = decoded.agg(F.count_if(F.col("accepted")).alias("loaded"),
+                              F.count_if(~F.col("accepted")).alias("rejected")).first()
+        finally:
+            decoded.unpersist()
+        before = report["loaded"]
+        report = {name: n + row[name] for name, n in report.items()}
+        for step in range(before // progress_every + 1, report["loaded"] // progress_every + 1):
+            log.info("archive replay: %d posts loaded", step * progress_every)
     log.info("archive replay: %(loaded)d posts loaded, %(rejected)d lines rejected", report)
     return report

@@ -1,6 +1,7 @@
 """Archive decoding checked line by line against a strict Python decoder."""
 
 import datetime as dt
+import logging
 import json
 import re
 
@@ -129,3 +130,14 @@ def test_replay_archive_can_run_again(spark, tmp_path):
         assert report == {"loaded": 2, "rejected": 1}
         assert spark.read.text(str(tmp_path / "out")).count() == 2
         assert spark.read.parquet(str(tmp_path / "bad")).count() == 1
+
+
+def test_replay_archive_logs_progress(spark, tmp_path, caplog):
+    (tmp_path / "in").mkdir()
+    for i in range(5):
+        (tmp_path / "in" / f"{i}.jsonl").write_text("".join(f'{{"mid":"{i}{j}"}}\n' for j in range(7)))
+    with caplog.at_level(logging.INFO, logger="postflow.sources.archive"):
+        report = archive.replay_archive(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "bad"),
+                                        files_at_once=2, progress_every=10)
+    assert report == {"loaded": 35, "rejected": 0} and spark.read.text(str(tmp_path / "out")).count() == 35
+    assert [r.getMessage() for r in caplog.records][:3] == [f"archive replay: {n} posts loaded" for n in (10, 20, 30)]
