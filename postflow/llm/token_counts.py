@@ -1,10 +1,11 @@
 """Counting the tokens of whole texts with a compiled tokenizer.
 
 The vocabulary is a transducer whose transitions carry token counts (see
-``transducer``).  White space and closing punctuation bring it back to its
-start from any state, so the state map of a word is a constant next state and
-a number.  Maps of that kind compose by adding, and the counts of all texts of
-a batch come out of one prefix sum over their words.
+``transducer``); long words are read in chunks whose state maps compose.  White
+space and closing punctuation bring it back to its start from any state, so the
+state map of a whole word is a constant next state and a number.  Maps of that
+kind compose by adding, and the counts of all texts of a batch come out of one
+prefix sum over their words.
 """
 
 from __future__ import annotations
@@ -20,11 +21,9 @@ from pyspark.sql import functions as F
 from postflow.llm.arrow import mapped
 from postflow.llm.tables import documents, tokenizer_file
 from postflow.llm.transducer import TokenTransducer
-from postflow.llm.words import WordTokenizer
+from postflow.llm.words import PLAIN, WordTokenizer
 
 MAX_TOKENS = 2048
-# Compiled transitions kept by a worker; beyond it the transducer starts anew.
-MAX_STEPS = 2_000_000
 
 
 class TokenCounter(WordTokenizer):
@@ -38,22 +37,23 @@ class TokenCounter(WordTokenizer):
         self.parts = re.compile(f"({'|'.join(added) or '(?!)'})")
         self.clear()
 
-    def _count(self, word: str) -> int:
-        total = 0
-        for i, part in enumerate(self.parts.split(word)):
-            if i % 2:  # an added token
-                total += 1
-            elif part:
-                plain = self.model.normalizer.normalize_str(part) if self.model.normalizer else part
-                total += sum(self.transducer.count(w) for w, _ in self.model.pre_tokenizer.pre_tokenize_str(plain))
-        return total
+    def _split(self, text: str) -> list[bytes]:
+        """The words of a text without added tokens, as the vocabulary splits it."""
+        if PLAIN.fullmatch(text):
+            return [text.encode()]
+        plain = self.model.normalizer.normalize_str(text) if self.model.normalizer else text
+        signs = self.transducer.signs
+        return [bytes(map(signs.__getitem__, w)) for w, _ in self.model.pre_tokenizer.pre_tokenize_str(plain)]
 
     def new_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if self.transducer is None:  # while the vocabulary's way of splitting is probed
             return super().new_ids(words)
-        if len(self.transducer.steps) > MAX_STEPS:
-            self.transducer = TokenTransducer(self.model)
-        return np.fromiter(map(self._count, words), np.int32, len(words)), np.ones(len(words), np.int64)
+        parts = [self.parts.split(word) for word in words]  # every second one is an added token
+        split = [[w for part in some[::2] if part for w in self._split(part)] for some in parts]
+        total = np.fromiter((len(some) // 2 for some in parts), np.int32, len(words))
+        owner = np.repeat(np.arange(len(words)), [len(some) for some in split])
+        np.add.at(total, owner, self.transducer.counts([w for some in split for w in some]))
+        return total, np.ones(len(words), np.int64)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text."""

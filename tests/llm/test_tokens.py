@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from postflow.llm import huffman, packing, pieces, token_counts, token_files, words
+from postflow.llm import huffman, packing, pieces, token_counts, token_files, transducer, words
 from postflow.llm.tables import tokenizer_file
 
 # Made-up texts with odd white space, signs, scripts and special strings.
@@ -69,6 +69,19 @@ def test_token_counts(docs, known):
     assert {r.doc_id: r.n_bytes for r in rows} == {i * 3 % 19: len((t or "").encode()) for i, t in enumerate(TEXTS)}
 
 
+@pytest.mark.parametrize("chunk,block,steps", [(1, 3, 50), (3, 5, 10 ** 6), (7, 10 ** 4, 10 ** 6)])
+def test_state_maps_of_chunks_compose_to_the_count_of_the_word(monkeypatch, chunk, block, steps):
+    for name, value in (("CHUNK", chunk), ("BLOCK", block), ("MAX_STEPS", steps)):
+        monkeypatch.setattr(transducer, name, value)
+    draw = np.random.default_rng(7)
+    # Made-up words: drawn letters, and repeats whose encoding depends on where it began.
+    runs = ["".join(draw.choice(list(letters), size)) for letters in ("aehinorst", "ab", "acgt")
+            for size in (1, 2, 8, 300)] + ["a" * 500, "ababc" * 90, "thequickbrownfox" * 20]
+    counter = token_counts.TokenCounter(tokenizer_file("word_bpe_49k.json"))
+    known = [len(counter.model.encode(w, add_special_tokens=False).ids) for w in runs]
+    assert counter.counts(pa.array(runs)).tolist() == known
+
+
 def test_pieces_equal_the_library(docs):
     path = tokenizer_file("piece_bpe_32k.model")
     model = pieces.piece_encoder(path).model
