@@ -219,6 +219,26 @@ def test_topics_two_rounds(spark):
     assert got == {(0, ("a", "b", "c")), (1, ("d", "e", "f")), (1, ("g", "h"))}
 
 
+@pytest.mark.parametrize("group_words", [1000, 6])
+def test_pairs_are_counted_where_the_sets_are(spark, monkeypatch, group_words):
+    from postflow.operators import graph, pairs, topics
+    monkeypatch.setattr(pairs, "GROUP_WORDS", group_words)  # 6: an hour is dealt over several groups
+    monkeypatch.setattr(pairs, "CHUNK", 3)
+    h = dt.datetime(2024, 3, 4, 10)
+    # Made-up word sets and the numbers of posts having them.
+    rows = [("ab", 1), ("abc", 1), ("def", 2), ("fg", 1), ("gh", 2), ("z", 1), ("klmnop", 1), ("kl", 3)]
+    sets = spark.createDataFrame([(h, list(ws), n) for ws, n in rows], "hour timestamp, words array<string>, n long")
+    got = {(r.round, tuple(r.words)) for r in topics.set_topics(spark, sets).collect()}
+    assert got == {(0, ("a", "b", "c")), (1, ("d", "e", "f")), (1, ("g", "h")), (1, ("k", "l"))}
+    small = {tuple(r.words) for r in graph.small_set_components(sets, 2, 4).collect()}
+    assert small == {("a", "b", "c")}
+    vocab = graph.vocabulary(sets)
+    ids = {r.word: r.vertex_id for r in vocab.collect()}
+    want = {(r.src, r.dst, ids[r.src], ids[r.dst], r.weight) for r in graph.word_edges(sets).collect()}
+    edges = graph.encode_edges(sets, vocab)
+    assert sorted(tuple(r)[1:] for r in edges.collect()) == sorted(want)
+
+
 def test_merged_sets_weigh_like_posts(spark):
     from postflow.operators import graph
     from postflow.operators import words as ops
