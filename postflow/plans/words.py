@@ -94,7 +94,7 @@ def word_components(spark: SparkSession, data_dir: str, min_weight: int = 1) ->
 
 def small_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of 2 to 4 words as candidate topics."""
-    return graph.small_components(graph.pairs_of(graph.star_edges(_sets(spark, data_dir)), "hour"), 2, 4)
+    return graph.small_set_components(materialize(_sets(spark, data_dir), "word-sets"), 2, 4)
 
 
 def event_topics(spark: SparkSession, data_dir: str) -> DataFrame:
