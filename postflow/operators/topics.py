@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators.graph import heavy_edges, pairs_of, small_components, star_edges
+from postflow.operators.graph import closed_groups, pairs_of, small_components
+from postflow.operators.pairs import few_neighbours
+from postflow.session import materialize
 
 
 def extract_topics(spark: SparkSession, edges: DataFrame, rounds: int = 10,
@@ -41,7 +43,11 @@ def extract_topics(spark: SparkSession, edges: DataFrame, rounds: int = 10,
     layered = edges.select("hour", F.col("src").alias("a"), F.col("dst").alias("b"), F.explode(bars).alias("round"))
     if first_links is not None:
         layered = layered.filter(F.col("round") > 0).unionByName(pairs_of(first_links, "hour").withColumn("round", F.lit(0)))
-    comps = small_components(layered, min_size, max_size, keys=("hour", "round"))
+    return _first_found(small_components(layered, min_size, max_size, keys=("hour", "round")))
+
+
+def _first_found(comps: DataFrame) -> DataFrame:
+    """The small components of all rounds, each kept in the first round of its words only."""
     first = (comps.select("hour", "round", F.explode("words").alias("word"))
              .groupBy("hour", "word").agg(F.min("round").alias("first_round")))
     kept = comps.join(first.withColumnRenamed("word", "topic"), ["hour", "topic"]) \
@@ -49,13 +55,19 @@ def extract_topics(spark: SparkSession, edges: DataFrame, rounds: int = 10,
     return kept.select("hour", F.col("round").cast("int").alias("round"), "topic", "size", "words")
 
 
-def set_topics(spark: SparkSession, sets: DataFrame) -> DataFrame:
-    """Ten rounds of topics from the word sets (hour, words, n) of posts.
+def set_topics(spark: SparkSession, sets: DataFrame, rounds: int = 10, min_weight: int = 1, weight_step: int = 1,
+               min_size: int = 2, max_size: int = 4) -> DataFrame:
+    """The topics of :func:`extract_topics` from the word sets (hour, words, n) of posts.
 
-    Round 0 needs only connectivity, one star per set; later rounds need
-    weights, but only of edges that clear round 1's bar of 2.  ``sets`` is read
-    for both, so give a stored table."""
-    return extract_topics(spark, heavy_edges(sets, 2), first_links=star_edges(sets))
+    A word of a small component has few neighbours.  So edges are counted where the
+    sets are, and only those of such words leave their task.  ``sets`` is read
+    twice, so give a stored table."""
+    keys = ["hour", "round"]
+    near = materialize(few_neighbours(sets, max_size - 1, rounds, min_weight, weight_step), "near")
+    degree = near.groupBy(*keys, F.col("v").alias("u")).agg(F.count(F.lit(1)).alias("deg_u"))
+    # A word that isn't listed has more neighbours.
+    with_deg = near.join(degree, [*keys, "u"], "left").withColumn("deg_u", F.coalesce("deg_u", F.lit(max_size)))
+    return _first_found(closed_groups(with_deg, min_size, max_size, keys))
 
 
 def burst_topics(topics: DataFrame, flagged: DataFrame) -> DataFrame:
