@@ -239,6 +239,25 @@ def test_pairs_are_counted_where_the_sets_are(spark, monkeypatch, group_words):
     assert sorted(tuple(r)[1:] for r in edges.collect()) == sorted(want)
 
 
+def test_word_edges_shuffle_no_pairs(spark, capsys, monkeypatch):
+    from postflow.operators import graph, pairs
+    monkeypatch.setattr(pairs, "GROUP_WORDS", 6)  # so an hour is dealt over several groups
+    h = dt.datetime(2024, 3, 4, 10)
+    # Made-up word sets and the numbers of posts having them.
+    rows = [("abcdef", 1), ("abg", 2), ("z", 4), ("fg", 1)]
+    sets = spark.createDataFrame([(h, list(ws), n) for ws, n in rows], "hour timestamp, words array<string>, n long")
+    edges = graph.word_edges(sets)
+    want = Counter()
+    for ws, n in rows:
+        want.update({(a, b): n for a in ws for b in ws if a < b})
+    assert Counter({(r.src, r.dst): r.weight for r in edges.collect()}) == want
+    assert edges.count() == len(want)
+    capsys.readouterr()
+    edges.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(hour" in plan and "src" not in "".join(x for x in plan.splitlines() if "Exchange" in x)
+
+
 def test_merged_sets_weigh_like_posts(spark):
     from postflow.operators import graph
     from postflow.operators import words as ops
