@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.arrays import explode_items
-from postflow.operators.pairs import weighed
+from postflow.operators.pairs import linked, weighed
 from postflow.session import materialize
 
 MAX_ROUNDS = 64
@@ -131,6 +131,18 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     return leaves.unionByName(roots).distinct()
 
 
+def set_components(sets: DataFrame) -> DataFrame:
+    """(hour, word, component) of the words that a set has with others, as
+    :func:`components` gives them for all edges.
+
+    Words are connected where the sets are.  Only an hour with very many words is
+    dealt over several tasks, and then their links, at most one a word each, are
+    joined up.  ``sets`` is read twice, so give a stored table."""
+    links = materialize(linked(sets), "links")
+    whole = links.filter(~F.col("shared")).select("hour", F.col("dst").alias("word"), F.col("src").alias("component"))
+    return whole.unionByName(components(links.filter("shared").select("hour", "src", "dst")))
+
+
 def pairs_of(edges: DataFrame, *keys: str) -> DataFrame:
     """(*keys, a, b) with a < b, once for each pair of different words that an edge joins."""
     return (edges.select(*keys, F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))

@@ -108,6 +108,36 @@ class Pairs:
             yield np.minimum(a, b), np.maximum(a, b), np.add.reduceat(np.repeat(self.n[self.row[mine]], count)[order], new)
 
 
+def linked(sets: DataFrame) -> DataFrame:
+    """(hour, shared, src, dst) linking each word dst that a set has with others to the
+    smallest word src that sets of its group connect it to, itself included.
+
+    ``shared`` says that the hour was dealt over several groups, whose links together
+    connect its words.  ``sets`` is read twice, so give a stored table."""
+    sets = sets.filter(F.size("words") > 1)
+    parts = sets.groupBy("hour").agg(F.ceil(F.sum(F.size("words")) / GROUP_WORDS).cast("int").alias("parts"))
+    grouped = sets.join(F.broadcast(parts), "hour").select(
+        "hour", "parts", F.pmod(F.xxhash64("words"), F.col("parts")).alias("i"), "words")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        names, ids, size = coded(rows["words"])
+        start = np.cumsum(size) - size
+        root, before = np.arange(len(names)), None
+        while before is None or (root != before).any():
+            before = root.copy()
+            # The words of a set, and those that led to its roots, go to the smallest of them.
+            least = np.repeat(np.minimum.reduceat(root[ids], start), size)
+            np.minimum.at(root, before[ids], least)
+            np.minimum.at(root, ids, least)
+            root = root[root]
+        yield pa.RecordBatch.from_pydict({
+            "hour": pa.repeat(rows["hour"][0], len(names)), "shared": pa.repeat(rows["parts"][0].as_py() > 1, len(names)),
+            "src": names.take(pa.array(root)), "dst": names})
+
+    return grouped.groupBy("hour", "parts", "i").applyInArrow(run, "hour timestamp, shared boolean, src string, dst string")
+
+
 def weighed(sets: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """(hour, src, dst, weight) of every pair of words, and with ``vertices`` the ids of both."""
     numbered = vertices is not None

@@ -88,7 +88,7 @@ def word_components(spark: SparkSession, data_dir: str, min_weight: int = 1) ->
     """(hour, word, component) over edges of weight >= min_weight."""
     sets = _sets(spark, data_dir)
     if min_weight <= 1:
-        return graph.components(graph.star_edges(sets))
+        return graph.set_components(materialize(sets, "word-sets"))
     return graph.components(graph.heavy_edges(sets, min_weight))
 
 

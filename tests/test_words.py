@@ -258,6 +258,18 @@ def test_word_edges_shuffle_no_pairs(spark, capsys, monkeypatch):
     assert "hashpartitioning(hour" in plan and "src" not in "".join(x for x in plan.splitlines() if "Exchange" in x)
 
 
+@pytest.mark.parametrize("group_words", [1000, 5])
+def test_words_are_connected_where_the_sets_are(spark, monkeypatch, group_words):
+    from postflow.operators import graph, pairs
+    monkeypatch.setattr(pairs, "GROUP_WORDS", group_words)  # 5: the first hour is dealt over several groups
+    # Made-up word sets: a chain from end to start, two sets that meet late, a word alone, and an hour of its own.
+    sets = [(10, ws) for ws in ("yz", "xy", "wx", "vw", "av", "bd", "ce", "de", "q", "")] + [(11, "az")]
+    rows = [(dt.datetime(2024, 3, 4, h), list(ws), 1) for h, ws in sets]
+    found = graph.set_components(spark.createDataFrame(rows, "hour timestamp, words array<string>, n long"))
+    want = {(10, w, "a") for w in "avwxyz"} | {(10, w, "b") for w in "bcde"} | {(11, "a", "a"), (11, "z", "a")}
+    assert sorted((r.hour.hour, r.word, r.component) for r in found.collect()) == sorted(want)
+
+
 def test_merged_sets_weigh_like_posts(spark):
     from postflow.operators import graph
     from postflow.operators import words as ops
