@@ -14,6 +14,9 @@ from postflow.functions.arrays import explode_items
 from postflow.functions.time import hour_of
 from postflow.functions.tokens import words as split_words
 
+# Stop words that are compared with every word set as a list.
+AT_HAND = 1_000
+
 
 def post_tokens(posts: DataFrame, tokenizer=split_words) -> DataFrame:
     """(seq, mid, hour, pos, word): every word occurrence, in text order."""
@@ -59,9 +62,17 @@ def drop_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     return rows.join(stop_words.select("word"), "word", "left_anti")
 
 
-def without_stop_words(sets: DataFrame, stop_words: DataFrame) -> DataFrame:
+def without_stop_words(sets: DataFrame, stop_words: DataFrame, at_hand: int = AT_HAND) -> DataFrame:
     """``sets`` less exact stop words.  A stop word removes only itself; a set
-    left without words has no row."""
+    left without words has no row.
+
+    Up to ``at_hand`` stop words go along with the sets, which then stay where they
+    are.  With more, sets are taken apart, joined with the list and put together again."""
+    listed = stop_words.select("word").distinct()
+    if listed.limit(at_hand + 1).count() <= at_hand:
+        stop = F.broadcast(listed.agg(F.collect_set("word").alias("stop")))
+        return sets.crossJoin(stop).select("hour", F.array_except("words", "stop").alias("words"), "n") \
+            .filter(F.size("words") > 0)
     # The ids tell sets apart within this one pass and are not kept.
     numbered = sets.withColumn("set_id", F.monotonically_increasing_id())
     kept = drop_stop_words(explode_items(numbered, "words", "word", "set_id", "hour", "n"), stop_words)

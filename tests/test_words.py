@@ -286,6 +286,22 @@ def test_merged_sets_weigh_like_posts(spark):
     assert {r.word: r.n for r in ops.word_post_counts(sets).collect()} == {"a": 4, "b": 5, "c": 3, "z": 1}
 
 
+def test_stop_words_leave_word_sets_in_place(spark, capsys):
+    from postflow.operators import words as ops
+    h = dt.datetime(2024, 3, 4, 10)
+    # Made-up word sets: a stop word among others, alone, in another case, and a set without words.
+    sets = spark.createDataFrame([(h, ["a", "b", "the"], 2), (h, ["the"], 1), (None, ["The", "b"], 3), (h, [], 1)],
+                                 "hour timestamp, words array<string>, n long")
+    stop = spark.createDataFrame([("the",), ("the",), (None,)], "word string")
+    capsys.readouterr()
+    ops.without_stop_words(sets, stop).explain()
+    assert "set_id" not in capsys.readouterr().out
+    rows = lambda df: sorted((r.n, r.words) for r in df.collect())
+    for at_hand in (0, 1_000):  # a list that is too long is joined
+        assert rows(ops.without_stop_words(sets, stop, at_hand)) == [(2, ["a", "b"]), (3, ["The", "b"])]
+        assert rows(ops.without_stop_words(sets, stop.limit(0), at_hand)) == [(1, ["the"]), (2, ["a", "b", "the"]), (3, ["The", "b"])]
+
+
 @pytest.mark.parametrize("sf", ["sf0.001"])
 def test_burst_topics(spark, sf):
     folder = sf_dir(sf)
