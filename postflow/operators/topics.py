@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.graph import closed_groups, pairs_of, small_components
-from postflow.operators.pairs import few_neighbours
+from postflow.operators.pairs import few_neighbours, near_words
 from postflow.session import materialize
 
 
@@ -59,15 +59,22 @@ def set_topics(spark: SparkSession, sets: DataFrame, rounds: int = 10, min_weigh
                min_size: int = 2, max_size: int = 4) -> DataFrame:
     """The topics of :func:`extract_topics` from the word sets (hour, words, n) of posts.
 
-    A word of a small component has few neighbours.  So edges are counted where the
-    sets are, and only those of such words leave their task.  ``sets`` is read
+    Topics are found where the sets are.  Only an hour with very many words is dealt
+    over several tasks.  A word of a small component has few neighbours, so only the
+    edges of such words leave these tasks and are searched together.  ``sets`` is read
     twice, so give a stored table."""
+    found = materialize(near_words(sets, rounds, min_weight, weight_step, min_size, max_size), "near")
+    whole = found.filter(F.col("words").isNotNull()).select(
+        "hour", F.col("within").alias("round"), F.col("v").alias("topic"), F.size("words").cast("long").alias("size"), "words")
+    edges = found.filter(F.col("words").isNull())
+    if edges.isEmpty():
+        return whole
     keys = ["hour", "round"]
-    near = materialize(few_neighbours(sets, max_size - 1, rounds, min_weight, weight_step), "near")
+    near = materialize(few_neighbours(edges, max_size - 1), "near")
     degree = near.groupBy(*keys, F.col("v").alias("u")).agg(F.count(F.lit(1)).alias("deg_u"))
     # A word that isn't listed has more neighbours.
     with_deg = near.join(degree, [*keys, "u"], "left").withColumn("deg_u", F.coalesce("deg_u", F.lit(max_size)))
-    return _first_found(closed_groups(with_deg, min_size, max_size, keys))
+    return whole.unionByName(_first_found(closed_groups(with_deg, min_size, max_size, keys)))
 
 
 def burst_topics(topics: DataFrame, flagged: DataFrame) -> DataFrame:

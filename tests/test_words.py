@@ -239,6 +239,22 @@ def test_pairs_are_counted_where_the_sets_are(spark, monkeypatch, group_words):
     assert sorted(tuple(r)[1:] for r in edges.collect()) == sorted(want)
 
 
+def test_topics_are_found_where_the_sets_are(spark):
+    import random
+
+    from postflow.operators import graph, pairs, topics
+    # Made-up word sets, with chains, hubs and components that split as edges get lighter.
+    draw = random.Random(3)
+    rows = [(dt.datetime(2024, 3, 4, h), sorted(draw.sample("abcdefghijklmnopqrstuvwxyz", draw.choice((1, 2, 2, 2, 3)))),
+             draw.randrange(1, 9)) for h in range(12) for _ in range(h + 6)]
+    sets = spark.createDataFrame(rows, "hour timestamp, words array<string>, n long").persist()
+    got = topics.set_topics(spark, sets)
+    want = topics.extract_topics(spark, graph.word_edges(sets))
+    assert rows_of(got) == rows_of(want.select(got.columns)) and want.filter("round > 1").count() > 5
+    # No edge leaves the task that holds an hour.
+    assert pairs.near_words(sets, 10, 1, 1, 2, 4).filter("words is null").isEmpty()
+
+
 def test_word_edges_shuffle_no_pairs(spark, capsys, monkeypatch):
     from postflow.operators import graph, pairs
     monkeypatch.setattr(pairs, "GROUP_WORDS", 6)  # so an hour is dealt over several groups
